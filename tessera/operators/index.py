@@ -37,12 +37,12 @@ from tessera.operators.prepare import corner_columns
 DEFAULT_BITS = 30
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_MAX_CELL_GRIDS = 256
-# Estimated in-memory bytes of one grid entry (code, district, eight doubles)
+# Estimated in-memory bytes of one grid entry (code, district, ten doubles)
 # and of one cell row of the index.
-_ENTRY_BYTES = 120
+_ENTRY_BYTES = 140
 _CELL_BYTES = 48
 
-ENTRY_FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3"]
+ENTRY_FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3", "cx", "cy"]
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,8 @@ def cover_cells(polys: DataFrame, bits: int) -> DataFrame:
     corners = corner_columns()
     xs = [x for x, _ in corners]
     ys = [y for _, y in corners]
-    valid = polys.where(F.col("corners_valid"))
-    ranged = valid.select(
+    # Grids with an invalid corner have null bounds; sequence() of null is null and explodes to no rows.
+    ranged = polys.select(
         *ENTRY_FIELDS,
         gh.lon_index(F.least(*xs), bits).alias("_ix0"),
         gh.lon_index(F.greatest(*xs), bits).alias("_ix1"),
@@ -85,7 +85,7 @@ def cover_cells(polys: DataFrame, bits: int) -> DataFrame:
 def center_cells(polys: DataFrame, bits: int) -> DataFrame:
     """One row per grid with valid corners and a valid centre, filed under the centre's cell."""
     valid = polys.where(F.col("corners_valid") & F.col("cx").isNotNull())
-    keyed = gh.with_cell_key(valid.select(*ENTRY_FIELDS, "cx", "cy"), "cx", "cy", bits)
+    keyed = gh.with_cell_key(valid.select(*ENTRY_FIELDS), "cx", "cy", bits)
     return keyed.select(*ENTRY_FIELDS, "_cell")
 
 
