@@ -48,7 +48,8 @@ def axis_index(value: Column, lo: float, hi: float, n: int) -> Column:
         return F.when(value.isNotNull(), F.lit(0).cast("bigint"))
     top = (1 << n) - 1
     raw = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(1 << n)))
-    return F.least(raw, F.lit(top).cast("bigint")).cast("bigint")
+    # least() skips nulls, so a null input is kept null explicitly.
+    return F.when(value.isNotNull(), F.least(raw, F.lit(top).cast("bigint")).cast("bigint"))
 
 
 def lon_index(lon: Column, bits: int) -> Column:

@@ -64,14 +64,15 @@ def _setting(spark, key: str, default: int) -> int:
     return int(value) if value not in (None, "") else default
 
 
-def cover_cells(polys: DataFrame, bits: int) -> DataFrame:
+def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per grid with valid corners and cell its bounding box touches: entry fields + ``_cell``."""
+    fields = ENTRY_FIELDS + list(extra)
     corners = corner_columns()
     xs = [x for x, _ in corners]
     ys = [y for _, y in corners]
     # Grids with an invalid corner have null bounds; sequence() of null is null and explodes to no rows.
     ranged = polys.select(
-        *ENTRY_FIELDS,
+        *fields,
         gh.lon_index(F.least(*xs), bits).alias("_ix0"),
         gh.lon_index(F.greatest(*xs), bits).alias("_ix1"),
         gh.lat_index(F.least(*ys), bits).alias("_iy0"),
@@ -79,14 +80,15 @@ def cover_cells(polys: DataFrame, bits: int) -> DataFrame:
     )
     ex = ranged.withColumn("_ix", F.explode(F.sequence("_ix0", "_ix1"))) \
                .withColumn("_iy", F.explode(F.sequence("_iy0", "_iy1")))
-    return ex.select(*ENTRY_FIELDS, gh.interleave(F.col("_ix"), F.col("_iy"), bits).alias("_cell"))
+    return ex.select(*fields, gh.interleave(F.col("_ix"), F.col("_iy"), bits).alias("_cell"))
 
 
-def center_cells(polys: DataFrame, bits: int) -> DataFrame:
+def center_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per grid with valid corners and a valid centre, filed under the centre's cell."""
+    fields = ENTRY_FIELDS + list(extra)
     valid = polys.where(F.col("corners_valid") & F.col("cx").isNotNull())
-    keyed = gh.with_cell_key(valid.select(*ENTRY_FIELDS), "cx", "cy", bits)
-    return keyed.select(*ENTRY_FIELDS, "_cell")
+    keyed = gh.with_cell_key(valid.select(*fields), "cx", "cy", bits)
+    return keyed.select(*fields, "_cell")
 
 
 def _measure(flat: DataFrame) -> tuple[int, int, int]:
@@ -97,8 +99,12 @@ def _measure(flat: DataFrame) -> tuple[int, int, int]:
 
 
 def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "cover",
-                max_cell_grids: int | None = None, broadcast_bytes: int | None = None) -> GridIndex:
-    """Build the cell index of a polygon table (see :mod:`tessera.operators.prepare`)."""
+                max_cell_grids: int | None = None, broadcast_bytes: int | None = None,
+                extra: tuple[str, ...] = ()) -> GridIndex:
+    """Build the cell index of a polygon table (see :mod:`tessera.operators.prepare`).
+
+    ``extra`` names further polygon-table columns to carry in each grid entry.
+    """
     gh.check_bits(bits)
     if candidates not in ("cover", "center"):
         raise ValueError(f"candidates must be 'cover' or 'center', not {candidates!r}")
@@ -108,12 +114,12 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
     if broadcast_bytes is None:
         broadcast_bytes = _setting(spark, "tessera.index.broadcastBytes", DEFAULT_BROADCAST_BYTES)
     while True:
-        flat = cover_cells(polys, bits) if candidates == "cover" else center_cells(polys, bits)
+        flat = cover_cells(polys, bits, extra) if candidates == "cover" else center_cells(polys, bits, extra)
         n_cells, n_entries, widest = _measure(flat)
         if candidates == "center" or widest <= max_cell_grids or bits + 2 > gh.MAX_BITS:
             break
         bits += 2
-    entry = F.struct(*ENTRY_FIELDS)
+    entry = F.struct(*ENTRY_FIELDS, *extra)
     cells = flat.groupBy("_cell").agg(F.sort_array(F.collect_list(entry)).alias("_grids"))
     est = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES
     return GridIndex(cells, bits, candidates, est <= broadcast_bytes, n_cells, n_entries, widest)
