@@ -58,6 +58,18 @@ class GridIndex:
     def table(self) -> DataFrame:
         return F.broadcast(self.cells) if self.broadcast else self.cells
 
+    def materialize(self, path: str) -> "GridIndex":
+        """Write the index to ``path`` once and use the written table from then on.
+
+        Long-running and streaming jobs join the index many times; reading it
+        back avoids rebuilding it from the grid table for every micro-batch and
+        cuts its lineage.
+        """
+        self.cells.write.mode("errorifexists").parquet(path)
+        cells = self.cells.sparkSession.read.parquet(path)
+        return GridIndex(cells, self.bits, self.candidates, self.broadcast, self.n_cells, self.n_entries,
+                         self.max_cell_grids)
+
 
 def _setting(spark, key: str, default: int) -> int:
     value = spark.conf.get(key, None)
