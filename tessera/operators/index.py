@@ -19,9 +19,12 @@ Building the index runs one small aggregate over the grid table to measure it.
 The measured size decides whether the index is broadcast (no shuffle of the
 point table at all) or joined by a shuffle on the cell key, where adaptive
 execution splits hot cells.  When a cell would list more grids than
-``max_cell_grids``, the cover is rebuilt with finer cells, so a point never
-tests an unbounded list; ``center`` mode keeps its fixed precision because the
-precision is part of its meaning.
+``max_cell_grids``, the cover is rebuilt with finer cells, as long as finer
+cells still split the crowd and the cover stays within
+``MAX_ENTRIES_PER_GRID`` entries per grid on average; grids that overlap at one
+spot cannot be separated by any cell size, so refinement stops there.
+``center`` mode keeps its fixed precision because the precision is part of
+its meaning.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ from tessera.operators.prepare import corner_columns
 DEFAULT_BITS = 30
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_MAX_CELL_GRIDS = 256
+# Refinement stops before the cover would hold more entries than this per grid on average.
+MAX_ENTRIES_PER_GRID = 64
 # Estimated in-memory bytes of one grid entry (code, district, ten doubles)
 # and of one cell row of the index.
 _ENTRY_BYTES = 140
@@ -125,12 +130,25 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
         max_cell_grids = _setting(spark, "tessera.index.maxCellGrids", DEFAULT_MAX_CELL_GRIDS)
     if broadcast_bytes is None:
         broadcast_bytes = _setting(spark, "tessera.index.broadcastBytes", DEFAULT_BROADCAST_BYTES)
+    n_grids = None
+    best = None
     while True:
         flat = cover_cells(polys, bits, extra) if candidates == "cover" else center_cells(polys, bits, extra)
         n_cells, n_entries, widest = _measure(flat)
+        if best is None or widest < best[3]:
+            best = (bits, n_cells, n_entries, widest)
         if candidates == "center" or widest <= max_cell_grids or bits + 2 > gh.MAX_BITS:
             break
+        if n_grids is None:
+            n_grids = max(polys.where(F.col("corners_valid")).count(), 1)
+        if n_entries * 4 > MAX_ENTRIES_PER_GRID * n_grids:
+            # Two more bits can quadruple the entries of large grids; keep the cover small.
+            break
         bits += 2
+    if best[0] != bits:
+        # Finer cells did not split the crowd (grids overlap there): use the best precision seen.
+        bits, n_cells, n_entries, widest = best
+        flat = cover_cells(polys, bits, extra)
     entry = F.struct(*ENTRY_FIELDS, *extra)
     cells = flat.groupBy("_cell").agg(F.sort_array(F.collect_list(entry)).alias("_grids"))
     est = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES
