@@ -136,11 +136,13 @@ def interior_point(corners: Sequence[Corner]) -> Corner:
 
 
 def wkt_number(v: Column) -> Column:
-    """A plain decimal rounded to 9 places with trailing zeros and dot removed."""
+    """A plain decimal rounded to 9 places with trailing zeros and dot removed.
+
+    The decimal cast always prints nine places, so trimming zeros and then the
+    dot never touches the integer part.
+    """
     s = v.cast("decimal(24,9)").cast("string")
-    s = F.regexp_replace(s, r"0+$", "")
-    s = F.regexp_replace(s, r"\.$", "")
-    return F.when(s == "-0", F.lit("0")).otherwise(s)
+    return F.rtrim(F.rtrim(s, F.lit("0")), F.lit("."))
 
 
 def wkt_point(x: Column, y: Column) -> Column:

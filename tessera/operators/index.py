@@ -31,6 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +43,15 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_MAX_CELL_GRIDS = 256
 # Refinement stops before the cover would hold more entries than this per grid on average.
 MAX_ENTRIES_PER_GRID = 64
-# Estimated in-memory bytes of one grid entry (code, district, ten doubles)
+# Estimated in-memory bytes of one grid entry (code, district, fourteen doubles)
 # and of one cell row of the index.
-_ENTRY_BYTES = 140
+_ENTRY_BYTES = 172
 _CELL_BYTES = 48
 
-ENTRY_FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3", "cx", "cy"]
+# A grid entry: code, district, ring corners, centre and bounding box.  The box
+# lets a point reject most candidates with four comparisons.
+ENTRY_FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3", "cx", "cy",
+                "minx", "maxx", "miny", "maxy"]
 
 
 @dataclass(frozen=True)
@@ -81,12 +85,22 @@ def _setting(spark, key: str, default: int) -> int:
     return int(value) if value not in (None, "") else default
 
 
-def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per grid with valid corners and cell its bounding box touches: entry fields + ``_cell``."""
-    fields = ENTRY_FIELDS + list(extra)
+def with_bbox(polys: DataFrame) -> DataFrame:
+    """Add the bounding box ``minx, maxx, miny, maxy`` of each polygon (null when a corner is invalid)."""
     corners = corner_columns()
     xs = [x for x, _ in corners]
     ys = [y for _, y in corners]
+    ok = F.col("corners_valid")
+    return polys.withColumns({"minx": F.when(ok, F.least(*xs)), "maxx": F.when(ok, F.greatest(*xs)),
+                              "miny": F.when(ok, F.least(*ys)), "maxy": F.when(ok, F.greatest(*ys))})
+
+
+def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per grid with valid corners and cell its bounding box touches: entry fields + ``_cell``."""
+    fields = ENTRY_FIELDS + list(extra)
+    polys = with_bbox(polys)
+    xs = [F.col("minx"), F.col("maxx")]
+    ys = [F.col("miny"), F.col("maxy")]
     # Grids with an invalid corner have null bounds; sequence() of null is null and explodes to no rows.
     ranged = polys.select(
         *fields,
@@ -103,15 +117,20 @@ def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> Dat
 def center_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per grid with valid corners and a valid centre, filed under the centre's cell."""
     fields = ENTRY_FIELDS + list(extra)
-    valid = polys.where(F.col("corners_valid") & F.col("cx").isNotNull())
+    valid = with_bbox(polys).where(F.col("corners_valid") & F.col("cx").isNotNull())
     keyed = gh.with_cell_key(valid.select(*fields), "cx", "cy", bits)
     return keyed.select(*fields, "_cell")
 
 
-def _measure(flat: DataFrame) -> tuple[int, int, int]:
-    per_cell = flat.groupBy("_cell").count()
-    row = per_cell.agg(F.count("*").alias("cells"), F.coalesce(F.sum("count"), F.lit(0)).alias("entries"),
-                       F.coalesce(F.max("count"), F.lit(0)).alias("widest")).first()
+def _group(flat: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    entry = F.struct(*ENTRY_FIELDS, *extra)
+    return flat.groupBy("_cell").agg(F.sort_array(F.collect_list(entry)).alias("_grids"))
+
+
+def _measure(cells: DataFrame) -> tuple[int, int, int]:
+    sizes = cells.select(F.size("_grids").alias("n"))
+    row = sizes.agg(F.count("*").alias("cells"), F.coalesce(F.sum("n"), F.lit(0)).alias("entries"),
+                    F.coalesce(F.max("n"), F.lit(0)).alias("widest")).first()
     return int(row["cells"]), int(row["entries"]), int(row["widest"])
 
 
@@ -132,11 +151,16 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
         broadcast_bytes = _setting(spark, "tessera.index.broadcastBytes", DEFAULT_BROADCAST_BYTES)
     n_grids = None
     best = None
+    tried = {}
     while True:
         flat = cover_cells(polys, bits, extra) if candidates == "cover" else center_cells(polys, bits, extra)
-        n_cells, n_entries, widest = _measure(flat)
-        if best is None or widest < best[3]:
-            best = (bits, n_cells, n_entries, widest)
+        # The grouped index is kept (memory, spilling to disk) so measuring it
+        # and joining it run the grid side once; lost blocks are recomputed.
+        cells = _group(flat, extra).persist(StorageLevel.MEMORY_AND_DISK)
+        n_cells, n_entries, widest = _measure(cells)
+        tried[bits] = (cells, n_cells, n_entries, widest)
+        if best is None or widest < tried[best][3]:
+            best = bits
         if candidates == "center" or widest <= max_cell_grids or bits + 2 > gh.MAX_BITS:
             break
         if n_grids is None:
@@ -145,11 +169,10 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
             # Two more bits can quadruple the entries of large grids; keep the cover small.
             break
         bits += 2
-    if best[0] != bits:
-        # Finer cells did not split the crowd (grids overlap there): use the best precision seen.
-        bits, n_cells, n_entries, widest = best
-        flat = cover_cells(polys, bits, extra)
-    entry = F.struct(*ENTRY_FIELDS, *extra)
-    cells = flat.groupBy("_cell").agg(F.sort_array(F.collect_list(entry)).alias("_grids"))
+    # Finer cells may not split a crowd of overlapping grids: keep the best precision seen.
+    bits = best
+    cells, n_cells, n_entries, widest = tried.pop(bits)
+    for other, *_ in tried.values():
+        other.unpersist()
     est = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES
     return GridIndex(cells, bits, candidates, est <= broadcast_bytes, n_cells, n_entries, widest)

@@ -22,8 +22,14 @@ def _entry_corners(g: Column) -> list[tuple[Column, Column]]:
     return [(g[f"x{i}"], g[f"y{i}"]) for i in range(4)]
 
 
+def entry_in_box(g: Column, px: Column, py: Column) -> Column:
+    """The point lies in the entry's closed bounding box."""
+    return (px >= g["minx"]) & (px <= g["maxx"]) & (py >= g["miny"]) & (py <= g["maxy"])
+
+
 def entry_contains(g: Column, px: Column, py: Column) -> Column:
-    return geo.contains(px, py, _entry_corners(g))
+    """The entry's grid strictly contains the point; the box test runs first and short-circuits."""
+    return entry_in_box(g, px, py) & geo.contains(px, py, _entry_corners(g))
 
 
 def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
