@@ -29,7 +29,9 @@ WIDEN = 4.0
 # bucket index can never hide a neighbour.
 SAFETY = 1.0001
 
-_OFFSETS = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+
+def _offsets():
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
@@ -64,7 +66,7 @@ def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) ->
         bucket = size * SAFETY
         tb = train.select("t_id", "label", "tx", "ty", F.floor(F.col("tx") / bucket).alias("bx"),
                           F.floor(F.col("ty") / bucket).alias("by"))
-        probes = remaining.select("poi_id", "qx", "qy", F.inline(_OFFSETS)).select(
+        probes = remaining.select("poi_id", "qx", "qy", F.inline(_offsets())).select(
             "poi_id", "qx", "qy", (F.floor(F.col("qx") / bucket) + F.col("dx")).alias("bx"),
             (F.floor(F.col("qy") / bucket) + F.col("dy")).alias("by"))
         pairs = probes.join(tb, ["bx", "by"])
