@@ -25,8 +25,8 @@ EDGE_TOLERANCE = 1e-5
 # Outward offset of a probe point beyond an unshared edge, and the spacing of
 # the points that test whether a gap is enclosed by grids, in degrees.
 PROBE_OFFSET = 1e-4
-ENCLOSURE_STEP = 0.003
-ENCLOSURE_STEPS = 3
+ENCLOSURE_STEP = 0.001
+ENCLOSURE_STEPS = 8
 
 _FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3",
            "minx", "maxx", "miny", "maxy"]
