@@ -10,6 +10,14 @@ the point lies on the edge when ``c = 0`` and it is inside the edge's box;
 the edge is crossed when ``(ay > py) != (by > py)`` and ``(c > 0) = (by > ay)``.
 The point is inside when it lies on no edge and crosses an odd number of edges.
 
+Coordinates are decimal values written as doubles.  A point placed exactly on
+a slanted edge in decimal terms is usually a hair off the edge in binary, so
+the sign of ``c`` is decided in double arithmetic only when it is clearly away
+from zero, and otherwise recomputed exactly on the decimal values (the shortest
+decimal form of each double, as ``decimal(17,14)``: three integer digits and
+fourteen decimals; products and their difference stay exact in Spark's
+``decimal(38,28)``).  The exact branch runs only for near-zero cases.
+
 The four edges are unrolled so the whole test stays inside whole-stage codegen.
 """
 
@@ -29,11 +37,33 @@ def _edges(corners: Sequence[Corner]):
         yield corners[i], corners[(i + 1) % n]
 
 
+# Exact decimal form of a coordinate, and the magnitude below which the sign
+# of a double cross product is recomputed exactly (far above the error that
+# binary rounding of the inputs can cause for edges of realistic length).
+EXACT = "decimal(17,14)"
+NEAR_ZERO = 1e-11
+
+
 def _cross(a: Corner, b: Corner, px: Column, py: Column) -> Column:
     (ax, ay), (bx, by) = a, b
     return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
 
 
+def _exact_cross(a: Corner, b: Corner, px: Column, py: Column) -> Column:
+    def d(v):
+        return v.try_cast(EXACT)
+    (ax, ay), (bx, by) = a, b
+    return (d(bx) - d(ax)) * (d(py) - d(ay)) - (d(by) - d(ay)) * (d(px) - d(ax))
+
+
+def orientation(a: Corner, b: Corner, px: Column, py: Column) -> Column:
+    """Sign (-1, 0, 1) of the cross product (b - a) x (p - a), exact on the decimal values."""
+    c = _cross(a, b, px, py)
+    e = _exact_cross(a, b, px, py)
+    exact = F.when(e > 0, F.lit(1)).when(e < 0, F.lit(-1)).otherwise(F.lit(0))
+    return F.when(c > NEAR_ZERO, F.lit(1)).when(c < -NEAR_ZERO, F.lit(-1)).otherwise(exact)
+
+
 def _on_segment(a: Corner, b: Corner, px: Column, py: Column, c: Column) -> Column:
     (ax, ay), (bx, by) = a, b
     return (
@@ -45,7 +75,7 @@ def _on_segment(a: Corner, b: Corner, px: Column, py: Column, c: Column) -> Colu
 
 def on_boundary(px: Column, py: Column, corners: Sequence[Corner]) -> Column:
     """True when the point lies on an edge or a corner of the ring."""
-    terms = [_on_segment(a, b, px, py, _cross(a, b, px, py)) for a, b in _edges(corners)]
+    terms = [_on_segment(a, b, px, py, orientation(a, b, px, py)) for a, b in _edges(corners)]
     out = terms[0]
     for t in terms[1:]:
         out = out | t
@@ -58,7 +88,7 @@ def contains(px: Column, py: Column, corners: Sequence[Corner]) -> Column:
     crossings = None
     for a, b in _edges(corners):
         (ax, ay), (bx, by) = a, b
-        c = _cross(a, b, px, py)
+        c = orientation(a, b, px, py)
         on = _on_segment(a, b, px, py, c)
         crossed = ((ay > py) != (by > py)) & ((c > 0) == (by > ay))
         on_edge = on if on_edge is None else on_edge | on
@@ -83,13 +113,9 @@ def signed_area(corners: Sequence[Corner]) -> Column:
 
 
 def turn_signs(corners: Sequence[Corner]) -> list[Column]:
-    """Cross products of consecutive edges at each corner."""
+    """Signs (-1, 0, 1) of the turn at each corner: (c - a) x ... of consecutive edges, exact."""
     n = len(corners)
-    out = []
-    for i in range(n):
-        (ax, ay), (bx, by), (cx, cy) = corners[i - 1], corners[i], corners[(i + 1) % n]
-        out.append((bx - ax) * (cy - by) - (by - ay) * (cx - bx))
-    return out
+    return [orientation(corners[i - 1], corners[i], *corners[(i + 1) % n]) for i in range(n)]
 
 
 def is_convex(corners: Sequence[Corner]) -> Column:
@@ -116,8 +142,8 @@ def bbox(corners: Sequence[Corner]) -> dict[str, Column]:
 
 
 def side_of_line(a: Corner, b: Corner, p: Corner) -> Column:
-    """Sign of the cross product: > 0 when ``p`` is left of the line a -> b."""
-    return _cross(a, b, p[0], p[1])
+    """Sign (-1, 0, 1) of the cross product: 1 when ``p`` is left of the line a -> b."""
+    return orientation(a, b, p[0], p[1])
 
 
 def interior_point(corners: Sequence[Corner]) -> Corner:

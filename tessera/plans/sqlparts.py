@@ -40,13 +40,25 @@ def lat(t: str) -> str:
     return f"(CASE WHEN {reason(t)} IS NULL THEN TRY_CAST(regexp_extract({body(t)}, '{PAIR_RE}', 2) AS DOUBLE) END)"
 
 
+def dec(x: str) -> str:
+    """The exact decimal value of a coordinate, from its shortest decimal text."""
+    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(17,14))"
+
+
+def cross(a: tuple[str, str], b: tuple[str, str], px: str, py: str) -> str:
+    """(b - a) x (p - a), computed exactly on the decimal values."""
+    (ax, ay), (bx, by) = a, b
+    return (f"(({dec(bx)} - {dec(ax)}) * ({dec(py)} - {dec(ay)}) "
+            f"- ({dec(by)} - {dec(ay)}) * ({dec(px)} - {dec(ax)}))")
+
+
 def contains(px: str, py: str, corners: list[tuple[str, str]]) -> str:
-    """Strict point-in-quadrilateral test, the same crossing rule as the jobs."""
+    """Strict point-in-quadrilateral test, the same crossing rule as the jobs, in exact decimals."""
     on_terms, cross_terms = [], []
     n = len(corners)
     for i in range(n):
         (ax, ay), (bx, by) = corners[i], corners[(i + 1) % n]
-        c = f"(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}))"
+        c = cross(corners[i], corners[(i + 1) % n], px, py)
         on_terms.append(f"({c} = 0 AND {px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
                         f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
         cross_terms.append(f"(CASE WHEN (({ay} > {py}) <> ({by} > {py})) AND (({c} > 0) = ({by} > {ay})) "
@@ -59,7 +71,7 @@ def on_boundary(px: str, py: str, corners: list[tuple[str, str]]) -> str:
     n = len(corners)
     for i in range(n):
         (ax, ay), (bx, by) = corners[i], corners[(i + 1) % n]
-        c = f"(({bx} - {ax}) * ({py} - {ay}) - ({by} - {ay}) * ({px} - {ax}))"
+        c = cross(corners[i], corners[(i + 1) % n], px, py)
         terms.append(f"({c} = 0 AND {px} BETWEEN least({ax}, {bx}) AND greatest({ax}, {bx}) "
                      f"AND {py} BETWEEN least({ay}, {by}) AND greatest({ay}, {by}))")
     return "(" + " OR ".join(terms) + ")"
