@@ -3,7 +3,9 @@
 Every function takes a point table with ``_lon``/``_lat`` columns (see
 :mod:`tessera.operators.prepare`) and a :class:`~tessera.operators.index.GridIndex`.
 The point side keeps its partitioning when the index is broadcast; otherwise
-both sides are shuffled once on the integer cell key.
+both sides are shuffled once on the integer cell key, rows without a location
+are spread over many keys, and adaptive execution splits cells that hold a
+large share of the points (exact copies of a row included).
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from tessera.functions import geometry as geo
 from tessera.operators.index import GridIndex
 
 CANDS = "_grids"
+# Rows without a location are spread over this many negative keys in a
+# shuffled join; no index cell is negative, so they still match nothing.
+NULL_SPREAD = 4096
 
 
 def _entry_corners(g: Column) -> list[tuple[Column, Column]]:
@@ -35,6 +40,11 @@ def entry_contains(g: Column, px: Column, py: Column) -> Column:
 def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
     """Left-join each point row to the grid list of its cell (``_grids``, null when none)."""
     keyed = gh.with_cell_key(points, lon, lat, index.bits)
+    if not index.broadcast:
+        # A shuffle would send every null key to one task; a hash of the row's
+        # own values spreads them (deterministically, so retried tasks agree).
+        spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_SPREAD))
+        keyed = keyed.withColumn("_cell", F.coalesce(F.col("_cell"), spread))
     joined = keyed.join(index.table(), "_cell", "left")
     return joined.drop("_cell")
 

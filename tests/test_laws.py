@@ -63,6 +63,32 @@ def test_result_does_not_depend_on_cell_size(spark, small):
     assert all(r == results[0] for r in results[1:])
 
 
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_shuffled_join_equals_broadcast_join(spark, request, folder):
+    from tessera.operators import prepare
+    from tessera.operators import index as idx
+    from tessera.plans.common import assign_raw_rows
+    base = request.getfixturevalue(folder)
+    poi, grids = tables.poi_info(spark, base), tables.grid_info(spark, base)
+    polys = prepare.polygons_from_text(grids)
+    small_index = idx.build_index(polys)
+    big_index = idx.build_index(polys, broadcast_bytes=0)
+    assert small_index.broadcast and not big_index.broadcast
+    expected = compare.spark_rows(assign_raw_rows(poi, small_index))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        shuffled = assign_raw_rows(poi, big_index)
+        plan = _plan(shuffled)
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert "BroadcastHashJoin" not in plan
+        got = compare.spark_rows(shuffled)
+    finally:
+        spark.conf.set(key, before)
+    assert got == expected
+
+
 def test_finer_cells_when_a_cell_is_crowded(spark, small):
     from tessera.operators import prepare
     from tessera.operators import index as idx
