@@ -8,6 +8,13 @@ store within distance ``s``.  When the k-th nearest candidate lies within
 wider.  The last level's buckets span the whole extent of the data, so every
 store is settled.  Each level's unsettled stores are checkpointed, which cuts
 the lineage between levels.
+
+Many stores can share one spot.  Training stores at the same location are at
+the same distance from any query, and ties go to the smaller id, so only the
+``k`` smallest ids per location can ever be chosen: the rest are dropped before
+the search (a per-location top-k that Spark limits on the map side).  Queries at
+the same location get the same answer, so the search runs once per distinct
+query location and the answer is joined back to the stores.
 """
 
 from __future__ import annotations
@@ -42,6 +49,12 @@ def _levels(extent: float) -> list[float]:
     return sizes
 
 
+def first_per_location(train: DataFrame, k: int) -> DataFrame:
+    """The ``k`` training rows with the smallest ``t_id`` at each location ``(tx, ty)``."""
+    order = Window.partitionBy("tx", "ty").orderBy("t_id")
+    return train.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
+
+
 def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest training rows of each query: ``poi_id``, ``label``, ``distance``, ``rank``.
 
@@ -50,6 +63,7 @@ def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) ->
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
+    train = first_per_location(train, k)
     bounds = train.agg(F.min("tx").alias("x0"), F.max("tx").alias("x1"),
                        F.min("ty").alias("y0"), F.max("ty").alias("y1")).first()
     qb = queries.agg(F.min("qx").alias("x0"), F.max("qx").alias("x1"),
@@ -100,13 +114,19 @@ def district_from_neighbours(spark: SparkSession, base: str, k: int = NEIGHBOURS
         F.col("_lon").alias("tx"), F.col("_lat").alias("ty"))
     queries = pts.where(F.col("district_code").isNull()).select(
         "poi_id", F.col("_lon").alias("qx"), F.col("_lat").alias("qy"))
-    near = nearest_labels(queries, train, k)
+    # One search per distinct query location; the locations are numbered once
+    # and checkpointed so the numbers stay fixed if a task is recomputed.
+    ensure_checkpoint_dir(spark)
+    spots = queries.select("qx", "qy").distinct().withColumn("poi_id", F.monotonically_increasing_id())
+    spots = spots.checkpoint()
+    near = nearest_labels(spots, train, k)
     votes = near.groupBy("poi_id", "label").agg(F.count("*").alias("votes"))
     best = votes.groupBy("poi_id").agg(F.max(F.struct(F.col("votes"), (-F.col("label")).alias("neg"))).alias("b"))
-    picked = best.select("poi_id", (-F.col("b.neg")).cast("int").alias("predicted"),
+    picked = best.select(F.col("poi_id").alias("spot"), (-F.col("b.neg")).cast("int").alias("predicted"),
                          F.col("b.votes").cast("int").alias("votes"))
-    return queries.select("poi_id").join(picked, "poi_id", "left").select(
-        "poi_id", "predicted", F.coalesce("votes", F.lit(0)).cast("int").alias("votes"))
+    answers = spots.join(picked, spots["poi_id"] == picked["spot"], "left").select(
+        "qx", "qy", "predicted", F.coalesce("votes", F.lit(0)).cast("int").alias("votes"))
+    return queries.join(answers, ["qx", "qy"], "left").select("poi_id", "predicted", "votes")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,6 +1,7 @@
 """Map-quality jobs against brute force, and on a small map built in the test."""
 
 import itertools
+import math
 import os
 
 import pytest
@@ -131,3 +132,21 @@ def test_district_from_neighbours_against_brute_force(spark, request, folder):
     base = request.getfixturevalue(folder)
     compare.assert_same(neighbours.district_from_neighbours(spark, base), compare.duck(base),
                         neighbours.DISTRICT_FROM_NEIGHBOURS_SQL)
+
+
+def test_nearest_labels_with_a_crowded_spot(spark):
+    # Made-up stores: forty training stores share one spot, a few lie around it,
+    # and queries sit on the crowded spot, next to it and far away.
+    train = [(i, i % 4, 121.5, 31.2) for i in range(40, 0, -1)]
+    train += [(100 + i, 7, 121.5 + 0.0001 * i, 31.2) for i in range(1, 6)]
+    train += [(200, 9, 122.5, 32.0)]
+    queries = [(1, 121.5, 31.2), (2, 121.5, 31.2), (3, 121.5003, 31.2), (4, 123.0, 33.0)]
+    k = 5
+    want = set()
+    for qid, qx, qy in queries:
+        ranked = sorted(train, key=lambda t: (math.hypot(qx - t[2], qy - t[3]), t[0]))[:k]
+        want |= {(qid, t[1], r + 1) for r, t in enumerate(ranked)}
+    q = spark.createDataFrame(queries, "poi_id long, qx double, qy double")
+    t = spark.createDataFrame(train, "t_id long, label int, tx double, ty double")
+    got = {(r.poi_id, r.label, r.rank) for r in neighbours.nearest_labels(q, t, k).collect()}
+    assert got == want
