@@ -254,3 +254,19 @@ def test_adaptive_cells(spark, small):
     for a in codes:
         for b in codes:
             assert a == b or not b.startswith(a)
+
+
+def test_previous_row_across_partitions(spark):
+    from pyspark.sql import Window
+    from tessera.operators import sequence
+    # Made-up versions: key 1 holds most rows, so it spans several range partitions.
+    rows = [(1, i, f"g{i // 7}") for i in range(300)] + [(k, i, None if i % 3 == 0 else f"h{i % 2}")
+                                                        for k in range(2, 40) for i in range(5)]
+    rows += [(1, 5, "g0"), (7, 2, None)]
+    df = spark.createDataFrame(rows, "k long, t long, g string")
+    got = sequence.with_previous(df, "k", ["t"], ["t", "g"], partitions=8)
+    w = Window.partitionBy("k").orderBy("t", "g")
+    want = df.select("k", "t", "g", F.lag("t").over(w).alias("prev_t"), F.lag("g").over(w).alias("prev_g"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    plan = _plan(got)
+    assert "rangepartitioning" in plan and "Window [lag" not in plan
