@@ -269,4 +269,4 @@ def test_previous_row_across_partitions(spark):
     want = df.select("k", "t", "g", F.lag("t").over(w).alias("prev_t"), F.lag("g").over(w).alias("prev_g"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     plan = _plan(got)
-    assert "rangepartitioning" in plan and "Window [lag" not in plan
+    assert "MapInPandas" in plan and "Window [lag" not in plan
