@@ -37,14 +37,32 @@ def entry_contains(g: Column, px: Column, py: Column) -> Column:
     return entry_in_box(g, px, py) & geo.contains(px, py, _entry_corners(g))
 
 
+def spread(points: DataFrame) -> DataFrame:
+    """Spread a point table that reads as fewer partitions than the session's parallelism.
+
+    A small file with one row group is read by one task, which would then run
+    every containment test alone; such inputs are redistributed round-robin
+    over the cores first.  Large inputs already have more partitions than
+    cores and are left as they are (no shuffle).
+    """
+    if points.isStreaming:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
+
+
 def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
     """Left-join each point row to the grid list of its cell (``_grids``, null when none)."""
+    if index.broadcast:
+        points = spread(points)
     keyed = gh.with_cell_key(points, lon, lat, index.bits)
     if not index.broadcast:
         # A shuffle would send every null key to one task; a hash of the row's
         # own values spreads them (deterministically, so retried tasks agree).
-        spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_SPREAD))
-        keyed = keyed.withColumn("_cell", F.coalesce(F.col("_cell"), spread))
+        salt = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_SPREAD))
+        keyed = keyed.withColumn("_cell", F.coalesce(F.col("_cell"), salt))
     joined = keyed.join(index.table(), "_cell", "left")
     return joined.drop("_cell")
 
