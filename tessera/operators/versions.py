@@ -21,8 +21,17 @@ def _latest(df: DataFrame, key: str, order: str) -> DataFrame:
     return best.select(key, *fields).select(*df.columns)
 
 
-def current_versions(poi_info: DataFrame, key: str = "poi_id", order: str = "update_time") -> DataFrame:
-    """One row per ``key``: the version with the greatest ``order`` value, columns unchanged."""
+def current_versions(poi_info: DataFrame, key: str = "poi_id", order: str = "update_time",
+                     columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the version with the greatest ``order`` value, columns unchanged.
+
+    ``columns`` keeps only ``key``, ``order`` and those columns (in table
+    order) before the pick.  Ties are then broken on the kept columns alone, so
+    the result is still one whole tied row of the kept columns, and the scan
+    reads only what the job needs.
+    """
+    if columns is not None:
+        poi_info = poi_info.select(*[c for c in poi_info.columns if c in (key, order) or c in columns])
     return _latest(poi_info, key, order)
 
 

@@ -106,7 +106,7 @@ def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) ->
 def district_from_neighbours(spark: SparkSession, base: str, k: int = NEIGHBOURS) -> DataFrame:
     """For current stores with a valid location and no district: the district most common among the
     ``k`` nearest stores that record one (ties to the smallest code), and its number of votes."""
-    cur = versions.current_versions(tables.poi_info(spark, base))
+    cur = versions.current_versions(tables.poi_info(spark, base), columns=["district_code", "location"])
     pts = prepare.points_from_text(cur.select("poi_id", "district_code", "location"), reason=None)
     pts = pts.where(F.col("_lon").isNotNull())
     train = pts.where(F.col("district_code").isNotNull()).select(
@@ -133,7 +133,7 @@ def district_from_neighbours(spark: SparkSession, base: str, k: int = NEIGHBOURS
 
 # Brute force over every (store, training store) pair.
 DISTRICT_FROM_NEIGHBOURS_SQL = f"""
-WITH {sp.current_cte()},
+WITH {sp.current_cte(columns=["district_code", "location"])},
 p AS (SELECT poi_id, district_code, {sp.lon('location')} AS px, {sp.lat('location')} AS py FROM cur),
 q AS (SELECT * FROM p WHERE px IS NOT NULL AND district_code IS NULL),
 t AS (SELECT * FROM p WHERE px IS NOT NULL AND district_code IS NOT NULL),

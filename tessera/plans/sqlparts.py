@@ -149,17 +149,24 @@ def geohash_sql(px: str, py: str, bits: int) -> str:
     return f"(CASE WHEN {px} IS NOT NULL AND {py} IS NOT NULL THEN concat({', '.join(parts)}) END)"
 
 
-def current_cte(name: str = "cur") -> str:
-    """Current store versions: greatest update_time per poi_id, ties broken by the row's values."""
+# The raw store columns in table order.
+POI_COLUMNS = ["poi_id", "name", "city_code", "city_name", "address", "brand_id", "store_type_id", "location",
+               "status", "create_time", "update_time", "state", "on_date", "off_date", "district_code"]
+
+
+def current_cte(name: str = "cur", columns: list[str] | None = None) -> str:
+    """Current store versions: greatest update_time per poi_id, ties broken by the row's values.
+
+    ``columns`` keeps only poi_id, update_time and those columns, and breaks
+    ties on the kept columns in table order.
+    """
+    kept = [c for c in POI_COLUMNS if columns is None or c in ("poi_id", "update_time") or c in columns]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in kept if c not in ("poi_id", "update_time"))
     return f"""
 {name} AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY poi_id ORDER BY update_time DESC,
-      name DESC NULLS LAST, city_code DESC NULLS LAST, city_name DESC NULLS LAST,
-      address DESC NULLS LAST, brand_id DESC NULLS LAST, store_type_id DESC NULLS LAST,
-      location DESC NULLS LAST, status DESC NULLS LAST, create_time DESC NULLS LAST,
-      state DESC NULLS LAST, on_date DESC NULLS LAST, off_date DESC NULLS LAST,
-      district_code DESC NULLS LAST) AS rn
+    SELECT {", ".join(kept)}, row_number() OVER (PARTITION BY poi_id ORDER BY update_time DESC,
+      {ties}) AS rn
     FROM poi_info) WHERE rn = 1
 )"""
 

@@ -10,6 +10,10 @@ from tessera.plans import sqlparts as sp
 from tessera.sources import tables
 
 DEFAULT_AS_OF = "2018-01-01 00:00:00"
+# Store columns each summary reads; its current version is picked among these, so the scan skips the rest.
+CITY_COLUMNS = ["city_code", "city_name"]
+LIFETIME_COLUMNS = ["brand_id", "on_date", "off_date"]
+OPENINGS_COLUMNS = ["on_date", "off_date", "district_code"]
 
 
 def poi_current_version(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +45,7 @@ def timestamp_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def city_store_counts(spark: SparkSession, base: str) -> DataFrame:
     """Current stores per normalised city name, and how many distinct city codes they carry."""
-    cur = versions.current_versions(tables.poi_info(spark, base))
+    cur = versions.current_versions(tables.poi_info(spark, base), columns=CITY_COLUMNS)
     squeezed = F.regexp_replace(F.regexp_replace(F.col("city_name"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""),
                                 r"[\s\p{Z}]+", " ")
     key = F.when(F.length(squeezed) > 0, F.lower(squeezed))
@@ -52,7 +56,7 @@ def city_store_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def store_lifetime_by_brand(spark: SparkSession, base: str) -> DataFrame:
     """For closed current stores, per brand: how many and how long they stayed open, in days."""
-    cur = versions.current_versions(tables.poi_info(spark, base))
+    cur = versions.current_versions(tables.poi_info(spark, base), columns=LIFETIME_COLUMNS)
     closed = cur.where(F.col("on_date").isNotNull() & F.col("off_date").isNotNull()
                        & (F.col("off_date") >= F.col("on_date")))
     micros = F.unix_micros(F.col("off_date")) - F.unix_micros(F.col("on_date"))
@@ -63,7 +67,7 @@ def store_lifetime_by_brand(spark: SparkSession, base: str) -> DataFrame:
 
 def store_openings_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Openings and closings of current stores per calendar month and recorded district."""
-    cur = versions.current_versions(tables.poi_info(spark, base))
+    cur = versions.current_versions(tables.poi_info(spark, base), columns=OPENINGS_COLUMNS)
     events = cur.select("district_code", F.explode(F.array(
         F.struct(F.trunc(F.to_date("on_date"), "month").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
         F.struct(F.trunc(F.to_date("off_date"), "month").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")),
@@ -101,7 +105,7 @@ SELECT poi_id, update_time, 'closed_before_opened' FROM poi_info WHERE off_date
 """
 
 CITY_STORE_COUNTS_SQL = f"""
-WITH {sp.current_cte()},
+WITH {sp.current_cte(columns=CITY_COLUMNS)},
 k AS (SELECT *, lower(regexp_replace({sp.trimmed('city_name')}, '[\\s\\p{{Z}}]+', ' ', 'g')) AS ck FROM cur)
 SELECT CASE WHEN length(ck) > 0 THEN ck END AS city_key, count(*) AS n_stores,
        count(DISTINCT city_code) AS n_codes
@@ -109,7 +113,7 @@ FROM k GROUP BY 1
 """
 
 STORE_LIFETIME_BY_BRAND_SQL = f"""
-WITH {sp.current_cte()}
+WITH {sp.current_cte(columns=LIFETIME_COLUMNS)}
 SELECT brand_id, count(*) AS n_closed,
        avg((epoch_us(off_date) - epoch_us(on_date)) / 86400000000.0) AS mean_days
 FROM cur WHERE on_date IS NOT NULL AND off_date IS NOT NULL AND off_date >= on_date
@@ -117,7 +121,7 @@ GROUP BY brand_id
 """
 
 STORE_OPENINGS_BY_MONTH_SQL = f"""
-WITH {sp.current_cte()},
+WITH {sp.current_cte(columns=OPENINGS_COLUMNS)},
 e AS (
   SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, district_code, 1 AS o, 0 AS c
   FROM cur WHERE on_date IS NOT NULL

@@ -44,6 +44,15 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<poi_id:bigint,location:string>" in plan
 
 
+def test_current_version_jobs_skip_unused_columns(spark, small):
+    from tessera.plans import analytics
+    for df in (analytics.grid_poi_counts(spark, small), stores.city_store_counts(spark, small)):
+        schemas = [line for line in _plan(df).splitlines() if "ReadSchema: struct<poi_id" in line]
+        assert schemas
+        for line in schemas:
+            assert "address:" not in line and "create_time:" not in line
+
+
 def test_one_output_row_per_input_row(spark, odd):
     poi = tables.poi_info(spark, odd)
     out = assignment.assign_stores(poi, tables.grid_info(spark, odd))
