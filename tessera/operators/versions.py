@@ -35,9 +35,13 @@ def current_versions(poi_info: DataFrame, key: str = "poi_id", order: str = "upd
     return _latest(poi_info, key, order)
 
 
-def versions_as_of(poi_info: DataFrame, t: Column, key: str = "poi_id", order: str = "update_time") -> DataFrame:
-    """Current versions as recorded by time ``t``: only versions written at or before ``t`` count."""
-    return _latest(poi_info.where(F.col(order) <= t), key, order)
+def versions_as_of(poi_info: DataFrame, t: Column, key: str = "poi_id", order: str = "update_time",
+                   columns: list[str] | None = None) -> DataFrame:
+    """Current versions as recorded by time ``t``: only versions written at or before ``t`` count.
+
+    ``columns`` limits the kept columns as in :func:`current_versions`.
+    """
+    return current_versions(poi_info.where(F.col(order) <= t), key, order, columns)
 
 
 def is_open(status: str = "status", off_date: str = "off_date") -> Column:

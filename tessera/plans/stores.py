@@ -14,6 +14,7 @@ DEFAULT_AS_OF = "2018-01-01 00:00:00"
 CITY_COLUMNS = ["city_code", "city_name"]
 LIFETIME_COLUMNS = ["brand_id", "on_date", "off_date"]
 OPENINGS_COLUMNS = ["on_date", "off_date", "district_code"]
+ASOF_COLUMNS = ["brand_id", "location", "status", "on_date", "off_date", "district_code"]
 
 
 def poi_current_version(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +80,7 @@ def store_openings_by_month(spark: SparkSession, base: str) -> DataFrame:
 def active_stores_asof(spark: SparkSession, base: str, t: str = DEFAULT_AS_OF) -> DataFrame:
     """Stores open at moment ``t`` according to the latest version written by then."""
     at = F.lit(t).cast("timestamp")
-    snap = versions.versions_as_of(tables.poi_info(spark, base), at)
+    snap = versions.versions_as_of(tables.poi_info(spark, base), at, columns=ASOF_COLUMNS)
     open_then = ((F.col("status") == 1) & F.col("on_date").isNotNull() & (F.col("on_date") <= at)
                  & (F.col("off_date").isNull() | (F.col("off_date") > at)))
     return snap.where(open_then).select("poi_id", "brand_id", "district_code", "location")
@@ -135,11 +136,8 @@ ACTIVE_STORES_ASOF_SQL = f"""
 WITH snap AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY poi_id ORDER BY update_time DESC,
-      name DESC NULLS LAST, city_code DESC NULLS LAST, city_name DESC NULLS LAST,
-      address DESC NULLS LAST, brand_id DESC NULLS LAST, store_type_id DESC NULLS LAST,
-      location DESC NULLS LAST, status DESC NULLS LAST, create_time DESC NULLS LAST,
-      state DESC NULLS LAST, on_date DESC NULLS LAST, off_date DESC NULLS LAST,
-      district_code DESC NULLS LAST) AS rn
+      brand_id DESC NULLS LAST, location DESC NULLS LAST, status DESC NULLS LAST,
+      on_date DESC NULLS LAST, off_date DESC NULLS LAST, district_code DESC NULLS LAST) AS rn
     FROM poi_info WHERE update_time <= TIMESTAMP '{DEFAULT_AS_OF}') WHERE rn = 1
 )
 SELECT poi_id, brand_id, district_code, location FROM snap
