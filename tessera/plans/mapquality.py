@@ -175,20 +175,20 @@ def map_holes(spark: SparkSession, base: str, tol: float = EDGE_TOLERANCE) -> Da
         "grid_code", "edge",
         ((F.col("x1") + F.col("x2")) / 2 + (F.col("y2") - F.col("y1")) / length * PROBE_OFFSET).alias("px"),
         ((F.col("y1") + F.col("y2")) / 2 - (F.col("x2") - F.col("x1")) / length * PROBE_OFFSET).alias("py"))
-    probes = probes.withColumn("probe", F.monotonically_increasing_id())
     index = idx.build_index(polys)
     steps = [F.struct(F.lit(0).alias("dir"), F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"))]
     for d, (ux, uy) in enumerate(((1, 0), (-1, 0), (0, 1), (0, -1)), start=1):
         for k in range(1, ENCLOSURE_STEPS + 1):
             steps.append(F.struct(F.lit(d).alias("dir"), F.lit(ux * k * ENCLOSURE_STEP).alias("dx"),
                                   F.lit(uy * k * ENCLOSURE_STEP).alias("dy")))
-    samples = probes.select("probe", "grid_code", "px", "py", F.inline(F.array(*steps)))
+    # A probe is named by its grid and edge, which stays the same if a task is recomputed.
+    samples = probes.select("grid_code", "edge", "px", "py", F.inline(F.array(*steps)))
     samples = samples.withColumns({"_lon": F.col("px") + F.col("dx"), "_lat": F.col("py") + F.col("dy")})
     hit = match.attach_candidates(samples, index)
     lon, lat = F.col("_lon"), F.col("_lat")
     inside = F.coalesce(F.exists(F.col(match.CANDS), lambda g: match.entry_contains(g, lon, lat)), F.lit(False))
-    flags = hit.select("probe", "grid_code", "px", "py", "dir", inside.alias("inside"))
-    per_probe = flags.groupBy("probe", "grid_code", "px", "py").agg(
+    flags = hit.select("grid_code", "edge", "px", "py", "dir", inside.alias("inside"))
+    per_probe = flags.groupBy("grid_code", "edge", "px", "py").agg(
         F.max(F.when(F.col("dir") == 0, F.col("inside"))).alias("covered"),
         *[F.max(F.when(F.col("dir") == d, F.col("inside"))).alias(f"d{d}") for d in range(1, 5)])
     gaps = per_probe.where(~F.col("covered") & F.col("d1") & F.col("d2") & F.col("d3") & F.col("d4"))
