@@ -38,9 +38,14 @@ def store_grid_assignment_center(spark: SparkSession, base: str, output: str | N
     return write_table(result, spark, "store_grid_assignment_center", output)
 
 
+# Store columns the open-store listing reads; the current version is picked among these.
+OPEN_STORE_COLUMNS = ["name", "brand_id", "location", "status", "off_date", "district_code"]
+
+
 def open_store_grid_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Stores open now (latest version, status 1, no closing date) with their grid code."""
-    cur = versions.current_versions(tables.poi_info(spark, base)).where(versions.is_open())
+    cur = versions.current_versions(tables.poi_info(spark, base), columns=OPEN_STORE_COLUMNS)
+    cur = cur.where(versions.is_open())
     index = raw_grid_index(spark, base)
     assigned = assign_raw_rows(cur, index)
     return assigned.select("poi_id", "name", "brand_id", "district_code", "location", "grid_code")
@@ -83,7 +88,7 @@ SELECT {_POI_COLS}, coalesce(h.grid_code, '') AS grid_code FROM pts LEFT JOIN hi
 
 # Open current stores with their grid code.
 OPEN_STORE_GRID_ASSIGNMENT_SQL = f"""
-WITH {sp.RAW_GRIDS_CTE}, {sp.current_cte()}, {sp.assigned_cte('cur')}
+WITH {sp.RAW_GRIDS_CTE}, {sp.current_cte(columns=OPEN_STORE_COLUMNS)}, {sp.assigned_cte('cur')}
 SELECT poi_id, name, brand_id, district_code, location, coalesce(grid_code, '') AS grid_code
 FROM assigned WHERE status = 1 AND off_date IS NULL
 """
