@@ -38,17 +38,18 @@ def entry_contains(g: Column, px: Column, py: Column) -> Column:
 
 
 def spread(points: DataFrame) -> DataFrame:
-    """Spread a point table that reads as fewer partitions than the session's parallelism.
+    """Spread a point table read from fewer files than the session has cores.
 
     A small file with one row group is read by one task, which would then run
     every containment test alone; such inputs are redistributed round-robin
-    over the cores first.  Large inputs already have more partitions than
-    cores and are left as they are (no shuffle).
+    over the cores first.  The test only lists the input files (no job runs):
+    a large table has far more files than cores and is left as it is, with no
+    shuffle.
     """
     if points.isStreaming:
         return points
     cores = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < cores:
+    if len(points.inputFiles()) < cores:
         return points.repartition(cores)
     return points
 
