@@ -2,7 +2,8 @@
 
 Every function takes a point table with ``_lon``/``_lat`` columns (see
 :mod:`tessera.operators.prepare`) and a :class:`~tessera.operators.index.GridIndex`.
-The point side keeps its partitioning when the index is broadcast; otherwise
+The point side keeps its partitioning when the index is broadcast (a small
+table read from fewer files than cores is first spread over them); otherwise
 both sides are shuffled once on the integer cell key, rows without a location
 are spread over many keys, and adaptive execution splits cells that hold a
 large share of the points (exact copies of a row included).
