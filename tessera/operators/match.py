@@ -2,8 +2,8 @@
 
 Every function takes a point table with ``_lon``/``_lat`` columns (see
 :mod:`tessera.operators.prepare`) and a :class:`~tessera.operators.index.GridIndex`.
-The point side keeps its partitioning when the index is broadcast (a small
-table read from fewer files than cores is first spread over them); otherwise
+The point side keeps its partitioning when the index is broadcast (jobs that
+match a table scan directly first :func:`spread` a small one); otherwise
 both sides are shuffled once on the integer cell key, rows without a location
 are spread over many keys, and adaptive execution splits cells that hold a
 large share of the points (exact copies of a row included).
@@ -39,13 +39,14 @@ def entry_contains(g: Column, px: Column, py: Column) -> Column:
 
 
 def spread(points: DataFrame) -> DataFrame:
-    """Spread a point table read from fewer files than the session has cores.
+    """Spread a table scan read from fewer files than the session has cores.
 
     A small file with one row group is read by one task, which would then run
     every containment test alone; such inputs are redistributed round-robin
     over the cores first.  The test only lists the input files (no job runs):
     a large table has far more files than cores and is left as it is, with no
-    shuffle.
+    shuffle.  Jobs apply it to the scans they match directly; outputs of a
+    shuffle are already spread by adaptive execution.
     """
     if points.isStreaming:
         return points
@@ -57,8 +58,6 @@ def spread(points: DataFrame) -> DataFrame:
 
 def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
     """Left-join each point row to the grid list of its cell (``_grids``, null when none)."""
-    if index.broadcast:
-        points = spread(points)
     keyed = gh.with_cell_key(points, lon, lat, index.bits)
     if not index.broadcast:
         # A shuffle would send every null key to one task; a hash of the row's

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import versions
+from tessera.operators import match, versions
 from tessera.plans import sqlparts as sp
 from tessera.plans.common import assign_raw_rows, raw_grid_index, write_table
 from tessera.sources import tables
@@ -23,7 +23,7 @@ def assign_stores(poi_info: DataFrame, grid_info: DataFrame, candidates: str = "
     """Every store row with ``grid_code`` appended; one output row per input row."""
     spark = poi_info.sparkSession
     index = raw_grid_index(spark, "", candidates=candidates, grid_info=grid_info)
-    return assign_raw_rows(poi_info, index)
+    return assign_raw_rows(match.spread(poi_info), index)
 
 
 def store_grid_assignment(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
