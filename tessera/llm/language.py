@@ -150,7 +150,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(True)).alias("held_out"), "lang_pred", "score")
 
 
-def texts_in_known_languages(documents: DataFrame, least_score: float = 0.0) -> DataFrame:
+def texts_in_known_languages(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Documents with a recognised language; those without any letter, or below ``least_score``, go."""
     model = train(documents)
     kept = identify(documents, model).where((F.col("lang_pred") != "und") & (F.col("score") >= least_score))

@@ -38,8 +38,8 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(features) >> np.uint64(64 - BITS), np.concatenate(owners)
 
 
-def fit(examples: list[np.ndarray], labels: np.ndarray, passes: int = 3, alpha: float = 0.1, beta: float = 1.0,
-        l1: float = 1.5, l2: float = 1.0) -> tuple[np.ndarray, np.ndarray, float]:
+def fit(examples: list[np.ndarray], labels: np.ndarray, passes: int = 8, alpha: float = 2.0, beta: float = 1.0,
+        l1: float = 10.0, l2: float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Indices and values of the weights that are not zero, and the intercept."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     bias = 1 << BITS
