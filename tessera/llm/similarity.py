@@ -5,8 +5,9 @@ the overlap count in their cell of the product of that matrix with its transpose
 is large enough for their sizes.  Only columns that can decide a link are
 multiplied first: for sets of n shingles and a least share t, two linked sets
 always meet among the n - ceil(t n) + 1 rarest shingles of each.  The cells that
-survive this bound and the bound on the two sizes are then counted in full,
-block by block.
+survive this bound, the bound on the two sizes, and a bound on the difference of
+the sets are then counted in full, block by block.  The difference is bounded by
+parity bits: where two sets' bits differ, some shingle is in only one of them.
 
 Equal sets are one node throughout.  In a column with many nodes, all are first
 compared with one of them; later only nodes of different components are paired,
@@ -21,10 +22,12 @@ sets; a null id never names a component unless all of its ids are null.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
@@ -34,7 +37,9 @@ from tessera.llm.tables import stored, table
 from tessera.llm.text import mix, shingle_sets, slices
 
 COLUMN_BITS, PART_BITS = 22, 16
-HUBS = 8
+HUBS = 2
+PARITY_WORDS = 16
+PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -42,14 +47,22 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of the set's shingles falls on each of them."""
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def sets(documents: DataFrame, keep: list[str], width: int) -> DataFrame:
-    """The columns ``keep`` with ``n_shingles`` and ``node``, the name of the row's set (null: empty)."""
+    """The columns ``keep`` with ``n_shingles``, ``node`` (the name of the row's set; null: empty) and parity bits."""
     def describe(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         found = shingle_sets(data, offsets, width)
         return [pa.array([len(s) for s in found], pa.int64()),
-                pa.array([_node(s) if len(s) else None for s in found], pa.int64())]
+                pa.array([_node(s) if len(s) else None for s in found], pa.int64()),
+                *map(pa.array, np.stack([_parity(s) for s in found], axis=1))]
 
-    return append(documents, keep, F.col("text"), "n_shingles long, node long", describe)
+    added = ", ".join(["n_shingles long", "node long", *(f"{p} long" for p in PARITY)])
+    return append(documents, keep, F.col("text"), added, describe)
 
 
 def column_levels(documents: DataFrame, width: int) -> np.ndarray:
@@ -63,7 +76,7 @@ def column_levels(documents: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()),
                                           pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total_levels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << PART_BITS, dtype=np.int64)
         for batch in batches:
             for counts in batch.column("counts"):
@@ -73,14 +86,14 @@ def column_levels(documents: DataFrame, width: int) -> np.ndarray:
                                          ["part", "counts"])
 
     schema = "part int, counts binary"
-    parts = documents.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toPandas()
+    parts = documents.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(total_levels, schema).toPandas()
     if parts.empty:
         return np.zeros(1 << COLUMN_BITS, dtype=np.uint8)
     return np.frombuffer(b"".join(map(bytes, parts.sort_values("part")["counts"])), dtype=np.uint8)
 
 
 def deciding_columns(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``shingle``, ``node`` and ``n`` for the rarest shingles of each set, as many as the least overlap leaves open."""
+    """``shingle`` and ``node`` for the rarest shingles of each set, as many as the least overlap leaves open."""
     levels = column_levels(documents, width)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +104,9 @@ def deciding_columns(documents: DataFrame, width: int, percent: int) -> DataFram
             sizes = [len(r) for r in rarest]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([*rarest, np.zeros(0, np.uint64)]).view(np.int64)),
-                 pa.array(np.repeat(np.array([_node(s) for s in found], dtype=np.int64), sizes)),
-                 pa.array(np.repeat(np.array([len(s) for s in found], dtype=np.int64), sizes))], ["shingle", "node", "n"])
+                 pa.array(np.repeat(np.array([_node(s) for s in found], dtype=np.int64), sizes))], ["shingle", "node"])
 
-    return documents.select("text").mapInArrow(choose, "shingle long, node long, n long")
+    return documents.select("text").mapInArrow(choose, "shingle long, node long")
 
 
 def _vectors(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -115,8 +127,15 @@ def _vectors(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return documents.select("text").mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose overlap reaches ``percent`` of their union."""
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Bounds that every linked pair keeps: on the two sizes, and on the parity bits in which the sets differ."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    apart = reduce(add, (F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets whose overlap reaches ``percent`` of their union."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -127,35 +146,39 @@ def _linked(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs.distinct(), "candidate_pairs")
+    vectors = stored(_vectors(documents, pairs.select("a").union(pairs.select("b")), width), "shingle_vectors")
     left, right = (vectors.toDF(*names) for names in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(multiply, "a long, b long")
 
 
-def links(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between sets that connect all that belong together (not every pair of a crowd)."""
+def links(documents: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between sets that connect all that belong together (not every pair of a crowd).
+
+    ``described`` is what ``sets`` says of the documents.
+    """
+    nodes = described.where("node is not null").select("node", F.col("n_shingles").alias("n"), *PARITY)
     spread = Window.partitionBy("shingle").orderBy(
         F.xxhash64("node", F.pmod("shingle", F.lit(HUBS))), "node").rowsBetween(Window.unboundedPreceding, 0)
-    columns = stored(deciding_columns(documents, width, percent)
-                     .withColumn("hub", F.first(F.struct("node", "n")).over(spread))
-                     .where("node <> hub.node")
-                     .select("shingle", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"))
-                     .distinct(), "deciding_columns")
-    near = f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)"
-    vectors = stored(_vectors(documents, columns.select("node").union(columns.select("hub")).distinct(), width),
-                     "shingle_vectors")
-    first = stored(_linked(columns.where(near).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
-                           vectors, percent), "links_to_hubs")
-    groups = components(first)
-    members = columns.select("shingle", "node", "n").union(columns.select("shingle", "hub", "hub_n")).distinct()
-    members = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_columns = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low <> high").select("shingle"))
-    members = stored(members.join(open_columns, "shingle"), "open_columns")
+    columns = stored(deciding_columns(documents, width, percent).withColumn("hub", F.first("node").over(spread))
+                     .where("node <> hub").distinct(), "deciding_columns")
+    members = columns.select("shingle", "node").union(columns.select("shingle", "hub")).distinct()
+    nodes = stored(nodes.join(members.select("node").distinct(), "node").dropDuplicates(["node"]), "nodes")
+
+    to_hub = columns.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    x, y = nodes.alias("x"), nodes.alias("y")
+    near = (to_hub.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+            .where(_may_link("x", "y", percent)).select("a", "b"))
+    first = stored(_linked(near, documents, width, percent), "links_to_hubs")
+
+    members = members.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    still_open = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where("low <> high").select("shingle"))
+    members = stored(members.join(still_open, "shingle").join(nodes, "node"), "open_columns")
     x, y = members.alias("x"), members.alias("y")
-    apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-    rest = apart.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    return first.union(_linked(rest, vectors, percent))
+    rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
+                  & _may_link("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return first.union(_linked(rest, documents, width, percent))
 
 
 def similar_groups(documents: DataFrame, keep: list[str], width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,7 +188,7 @@ def similar_groups(documents: DataFrame, keep: list[str], width: int = 5, percen
     included; ``keep`` must hold ``doc_id``.
     """
     described = stored(sets(documents, keep, width), "shingle_sets")
-    groups = components(links(documents, width, percent))
+    groups = components(links(documents, described, width, percent))
     named = described.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
