@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import table
+from tessera.llm.tables import stored, table
 from tessera.storage import fresh_path
 
 STATE_SETTINGS = {
@@ -61,6 +61,16 @@ def update_state(arriving: DataFrame, checkpoint: str, digest: Callable[[Column]
     return state.select("key.digest", F.col("value.max").alias("kept"), F.col("value.count").alias("copies"))
 
 
+def _only(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """Drop most ``rows`` whose digest is not among ``digests``, before any shuffle.
+
+    The digests are folded into a table of at most 2**20 rows, whatever their
+    number, so it can go to every task.
+    """
+    fold = F.shiftrightunsigned(F.xxhash64("digest"), 64 - 20).alias("fold")
+    return rows.withColumn("fold", fold).join(F.broadcast(digests.select(fold).distinct()), "fold", "left_semi").drop("fold")
+
+
 def resolve(documents: DataFrame, state: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """Per document: ``doc_id``, ``digest``, ``keep_id`` (the copy that stays) and ``group_size``.
 
@@ -69,12 +79,12 @@ def resolve(documents: DataFrame, state: DataFrame, digest: Callable[[Column], C
     rows = _rows(documents, digest)
     single = (rows.select("doc_id", "digest").join(state.where("copies = 1").select("digest"), "digest")
               .select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
-    hits = rows.join(state.where("copies > 1"), "digest")
-    kept = hits.where("place = kept.place").select("digest", F.col("text").alias("kept_text"))
-    checked = hits.join(kept, "digest").select(
-        "doc_id", "digest", "kept.doc_id", "copies",
-        F.when(F.col("text") != F.col("kept_text"), F.col("text")).alias("other"),
-    ).toDF("doc_id", "digest", "keep_id", "copies", "other")
+    repeated = stored(state.where("copies > 1"), "repeated_digests")
+    kept = (_only(rows, repeated).join(repeated, "digest").where("place = kept.place")
+            .select("digest", F.col("text").alias("kept_text"), F.col("kept.doc_id").alias("keep_id"), "copies"))
+    checked = stored(_only(rows, repeated).select("doc_id", "digest", "text").join(kept, "digest").select(
+        "doc_id", "digest", "keep_id", "copies",
+        F.when(F.col("text") != F.col("kept_text"), F.col("text")).alias("other")), "checked_copies")
     others = (checked.where("other is not null").groupBy("digest", "other")
               .agg(F.max("doc_id").alias("other_id"), F.count(F.lit(1)).alias("other_copies")))
     foreign = others.groupBy("digest").agg(F.sum("other_copies").alias("foreign"))
