@@ -33,7 +33,8 @@ def write_csv_report(df: DataFrame, path: str, files: int = 1, header: bool = Fa
         if rows.isEmpty():
             log.warning("no rows to report; nothing written to %s", path)
             return False
-        rows.repartition(files).write.mode("errorifexists").option("header", header).csv(path)
+        (rows.repartition(files).write.mode("errorifexists").option("header", header)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
         return True
     finally:
         rows.unpersist()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import versions
@@ -66,12 +68,17 @@ def store_lifetime_by_brand(spark: SparkSession, base: str) -> DataFrame:
                                           F.avg(days).alias("mean_days"))
 
 
+def utc_date(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / 86_400_000_000).cast("int"))
+
+
 def store_openings_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Openings and closings of current stores per calendar month and recorded district."""
     cur = versions.current_versions(tables.poi_info(spark, base), columns=OPENINGS_COLUMNS)
     events = cur.select("district_code", F.explode(F.array(
-        F.struct(F.trunc(F.to_date("on_date"), "month").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
-        F.struct(F.trunc(F.to_date("off_date"), "month").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")),
+        F.struct(F.trunc(utc_date("on_date"), "month").alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.struct(F.trunc(utc_date("off_date"), "month").alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")),
     )).alias("e")).where(F.col("e.month").isNotNull())
     return events.groupBy(F.col("e.month").alias("month"), "district_code").agg(
         F.sum("e.o").cast("bigint").alias("n_opened"), F.sum("e.c").cast("bigint").alias("n_closed"))
@@ -79,7 +86,8 @@ def store_openings_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 def active_stores_asof(spark: SparkSession, base: str, t: str = DEFAULT_AS_OF) -> DataFrame:
     """Stores open at moment ``t`` according to the latest version written by then."""
-    at = F.lit(t).cast("timestamp")
+    moment = datetime.fromisoformat(t)
+    at = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
     snap = versions.versions_as_of(tables.poi_info(spark, base), at, columns=ASOF_COLUMNS)
     open_then = ((F.col("status") == 1) & F.col("on_date").isNotNull() & (F.col("on_date") <= at)
                  & (F.col("off_date").isNull() | (F.col("off_date") > at)))

@@ -40,11 +40,10 @@ def district_grid_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def district_buckets(grid_shapes: DataFrame) -> DataFrame:
-    """``grid_code``, ``district_code`` and ``bucket = district_code mod n`` (n = distinct districts, >= 1)."""
+    """The grids with ``bucket = district_code mod n`` (n = distinct districts, >= 1)."""
     n = grid_shapes.agg(F.count_distinct("district_code").alias("n")).first()["n"]
     n = max(int(n), 1)
-    return grid_shapes.select("grid_code", "district_code",
-                              F.pmod(F.col("district_code"), F.lit(n)).cast("int").alias("bucket"))
+    return grid_shapes.withColumn("bucket", F.pmod(F.col("district_code"), F.lit(n)).cast("int"))
 
 
 def district_layout(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -52,7 +51,8 @@ def district_layout(spark: SparkSession, base: str, output: str | None = None) -
     grids = tables.grid_shapes(spark, base)
     keyed = district_buckets(grids)
     placed = keyed.repartition("bucket", F.pmod(F.xxhash64("grid_code"), F.lit(LAYOUT_SPREAD)))
-    return write_table(placed, spark, "district_layout", output, partition_by=["bucket"])
+    return write_table(placed, spark, "district_layout", output, partition_by=["bucket"]).select(
+        "grid_code", "district_code", "bucket")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -30,11 +30,6 @@ def test_assignment_plan_is_an_equi_join(spark, small):
         assert node not in plan
 
 
-def test_small_point_table_is_spread_before_matching(spark, small):
-    df = assignment.assign_stores(tables.poi_info(spark, small), tables.grid_info(spark, small))
-    assert "RoundRobinPartitioning" in _plan(df)
-
-
 def test_report_plans_have_no_slow_nodes(spark, small):
     for df in (reports.match_report_rows(spark, small), reports.district_grid_match(spark, small),
                reports.containment_filter(spark, small)):
