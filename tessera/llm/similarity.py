@@ -8,6 +8,8 @@ always meet among the n - ceil(t n) + 1 rarest shingles of each.  The cells that
 survive this bound, the bound on the two sizes, and a bound on the difference of
 the sets are then counted in full, block by block.  The difference is bounded by
 parity bits: where two sets' bits differ, some shingle is in only one of them.
+A few such bits travel with every column; the pairs left by them are compared on
+more bits, in proportion to the size of the sets, before whole sets are fetched.
 
 Equal sets are one node throughout.  In a column with many nodes, all are first
 compared with one of them; later only nodes of different components are paired,
@@ -40,6 +42,7 @@ COLUMN_BITS, PART_BITS = 22, 16
 HUBS = 2
 PARITY_WORDS = 16
 PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
+CARRIED = 16  # a pair that meets among so many first columns of both sets is proposed in the first of them only
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -47,21 +50,35 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell whether an odd number of the set's shingles falls on each of them."""
-    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+def _parity(shingles: np.ndarray, size: int = 64 * PARITY_WORDS) -> np.ndarray:
+    """``size`` bits (a power of two), as bytes: whether an odd number of the set's shingles falls on each of them."""
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % size, minlength=size)
+    return np.packbits((bits & 1).astype(np.uint8))
+
+
+def _long_parity(shingles: np.ndarray) -> bytes:
+    """At least two parity bits per shingle."""
+    return _parity(shingles, max(64, 1 << (2 * len(shingles)).bit_length())).tobytes()
+
+
+def _apart(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many parity bits two sets differ; the longer row of bits is folded to the length of the shorter."""
+    while len(x) != len(y):
+        x, y = sorted((x, y), key=len)
+        y = y[: len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def sets(documents: DataFrame, keep: list[str], width: int) -> DataFrame:
-    """The columns ``keep`` with ``n_shingles``, ``node`` (the name of the row's set; null: empty) and parity bits."""
+    """The columns ``keep`` with ``n_shingles``, ``node`` (the name of the row's set; null: empty) and parity bits, few and many."""
     def describe(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         found = shingle_sets(data, offsets, width)
         return [pa.array([len(s) for s in found], pa.int64()),
                 pa.array([_node(s) if len(s) else None for s in found], pa.int64()),
-                *map(pa.array, np.stack([_parity(s) for s in found], axis=1))]
+                *map(pa.array, np.stack([_parity(s).view(np.int64) for s in found], axis=1)),
+                pa.array([_long_parity(s) for s in found], pa.binary())]
 
-    added = ", ".join(["n_shingles long", "node long", *(f"{p} long" for p in PARITY)])
+    added = ", ".join(["n_shingles long", "node long", *(f"{p} long" for p in PARITY), "bits binary"])
     return append(documents, keep, F.col("text"), added, describe)
 
 
@@ -134,7 +151,22 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) of sets whose long rows of parity bits leave a link possible."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [_apart(*(np.frombuffer(v.as_buffer(), dtype=np.uint8) for v in both))
+                     for both in zip(batch.column("x"), batch.column("y"), strict=True)]
+            total = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            keep = (100 + percent) * np.array(apart, dtype=np.int64) <= (100 - percent) * total
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left, right = (nodes.select("node", "n", "bits").toDF(*names) for names in (("a", "n", "x"), ("b", "m", "y")))
+    return pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(
+        compare, "a long, b long")
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets whose overlap reaches ``percent`` of their union."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +178,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
                 keep.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs.distinct(), "candidate_pairs")
+    pairs = stored(_close(pairs, nodes, percent), "candidate_pairs")
     vectors = stored(_vectors(documents, pairs.select("a").union(pairs.select("b")), width), "shingle_vectors")
     left, right = (vectors.toDF(*names) for names in (("a", "x"), ("b", "y")))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(multiply, "a long, b long")
@@ -157,7 +189,7 @@ def links(documents: DataFrame, described: DataFrame, width: int, percent: int)
 
     ``described`` is what ``sets`` says of the documents.
     """
-    nodes = described.where("node is not null").select("node", F.col("n_shingles").alias("n"), *PARITY)
+    nodes = described.where("node is not null").select("node", F.col("n_shingles").alias("n"), *PARITY, "bits")
     spread = Window.partitionBy("shingle").orderBy(
         F.xxhash64("node", F.pmod("shingle", F.lit(HUBS))), "node").rowsBetween(Window.unboundedPreceding, 0)
     columns = stored(deciding_columns(documents, width, percent).withColumn("hub", F.first("node").over(spread))
@@ -169,16 +201,20 @@ def links(documents: DataFrame, described: DataFrame, width: int, percent: int)
     x, y = nodes.alias("x"), nodes.alias("y")
     near = (to_hub.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
             .where(_may_link("x", "y", percent)).select("a", "b"))
-    first = stored(_linked(near, documents, width, percent), "links_to_hubs")
+    first = stored(_linked(near, nodes, documents, width, percent), "links_to_hubs")
 
     members = members.join(components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     still_open = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("shingle"))
-    members = stored(members.join(still_open, "shingle").join(nodes, "node"), "open_columns")
-    x, y = members.alias("x"), members.alias("y")
+    members = members.join(still_open, "shingle")
+    carried = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("shingle")), 1, CARRIED).alias("carried"))
+    members = stored(members.join(nodes.drop("bits").join(carried, "node"), "node"), "open_columns")
+    x = members.withColumn("earlier", F.filter("carried", lambda c: c < F.col("shingle"))).alias("x")
+    y = members.alias("y")
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                  & _may_link("x", "y", percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return first.union(_linked(rest, documents, width, percent))
+                  & ~F.arrays_overlap("x.earlier", "y.carried") & _may_link("x", "y", percent))
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return first.union(_linked(rest, nodes, documents, width, percent))
 
 
 def similar_groups(documents: DataFrame, keep: list[str], width: int = 5, percent: int = 80) -> DataFrame:
