@@ -209,10 +209,10 @@ def links(documents: DataFrame, described: DataFrame, width: int, percent: int)
     members = members.join(still_open, "shingle")
     carried = members.groupBy("node").agg(F.slice(F.sort_array(F.collect_set("shingle")), 1, CARRIED).alias("carried"))
     members = stored(members.join(nodes.drop("bits").join(carried, "node"), "node"), "open_columns")
-    x = members.withColumn("earlier", F.filter("carried", lambda c: c < F.col("shingle"))).alias("x")
-    y = members.alias("y")
+    x, y = members.alias("x"), members.alias("y")  # alike, so that one shuffle serves both
+    met_before = F.exists("x.carried", lambda c: (c < F.col("x.shingle")) & F.array_contains("y.carried", c))
     rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                  & ~F.arrays_overlap("x.earlier", "y.carried") & _may_link("x", "y", percent))
+                  & _may_link("x", "y", percent) & ~met_before)
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return first.union(_linked(rest, nodes, documents, width, percent))
 
