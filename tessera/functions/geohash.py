@@ -116,14 +116,6 @@ def geohash(lon: Column, lat: Column, bits: int = 30) -> Column:
     return key_to_text(cell_key(lon, lat, bits), bits)
 
 
-def geohash_chars(lon: Column, lat: Column, chars: int = 6) -> Column:
-    return geohash(lon, lat, chars_to_bits(chars))
-
-
-def key_from_indexes(ix: Column, iy: Column, bits: int) -> Column:
-    return interleave(ix, iy, bits)
-
-
 def cell_bounds(ix: Column, iy: Column, bits: int) -> dict[str, Column]:
     """Bounds and middle of the cell with axis indexes ``ix`` and ``iy``."""
     nx, ny = axis_bits(bits)
@@ -139,9 +131,3 @@ def cell_bounds(ix: Column, iy: Column, bits: int) -> dict[str, Column]:
         "center_lon": min_lon + F.lit(w / 2),
         "center_lat": min_lat + F.lit(h / 2),
     }
-
-
-def cell_size(bits: int) -> tuple[float, float]:
-    """Width and height of a cell in degrees."""
-    nx, ny = axis_bits(bits)
-    return 360.0 / (1 << nx), 180.0 / (1 << ny)

@@ -13,16 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import index as idx
 from tessera.operators import match, versions
 from tessera.plans import sqlparts as sp
 from tessera.plans.common import assign_raw_rows, raw_grid_index, write_table
 from tessera.sources import tables
 
 
-def assign_stores(poi_info: DataFrame, grid_info: DataFrame, candidates: str = "cover") -> DataFrame:
-    """Every store row with ``grid_code`` appended; one output row per input row."""
+def assign_stores(poi_info: DataFrame, grid_info: DataFrame, candidates: str = "cover",
+                  bits: int = idx.DEFAULT_BITS) -> DataFrame:
+    """Every store row with ``grid_code`` appended; one output row per input row.
+
+    ``bits`` is the precision of the cells; it decides which grids are found only when ``candidates`` is "center".
+    """
     spark = poi_info.sparkSession
-    index = raw_grid_index(spark, "", candidates=candidates, grid_info=grid_info)
+    index = raw_grid_index(spark, "", candidates=candidates, bits=bits, grid_info=grid_info)
     return assign_raw_rows(poi_info, index)
 
 

@@ -32,13 +32,6 @@ def assign_raw_rows(poi: DataFrame, index: idx.GridIndex, out: str = "grid_code"
     return assigned.select(*poi.columns, *extra)
 
 
-def current_assigned(spark: SparkSession, base: str, empty: str | None = None,
-                     with_district: str | None = None) -> DataFrame:
-    """Current store versions with their grid code (null, or ``empty``, when none)."""
-    cur = versions.current_versions(tables.poi_info(spark, base))
-    return assign_raw_rows(cur, raw_grid_index(spark, base), empty=empty, with_district=with_district)
-
-
 def write_table(df: DataFrame, spark: SparkSession, job: str, path: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet to ``path`` (a fresh shared path by default) and read it back."""
@@ -49,7 +42,3 @@ def write_table(df: DataFrame, spark: SparkSession, job: str, path: str | None =
     writer.parquet(target)
     back = spark.read.schema(df.schema).parquet(target)
     return back.select(*df.columns)
-
-
-def open_flag() -> F.Column:
-    return versions.is_open()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +52,15 @@ def city_store_counts(spark: SparkSession, base: str) -> DataFrame:
     cur = versions.current_versions(tables.poi_info(spark, base), columns=CITY_COLUMNS)
     squeezed = F.regexp_replace(F.regexp_replace(F.col("city_name"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""),
                                 r"[\s\p{Z}]+", " ")
-    key = F.when(F.length(squeezed) > 0, F.lower(squeezed))
-    keyed = cur.select(key.alias("city_key"), "city_code")
-    return keyed.groupBy("city_key").agg(F.count("*").cast("bigint").alias("n_stores"),
+
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(str.casefold, na_action="ignore")
+
+    # Spark has no case folding, so the few distinct names take it in Python, after their stores are counted.
+    names = (cur.select(F.when(F.length(squeezed) > 0, squeezed).alias("name"), "city_code")
+             .groupBy("name", "city_code").agg(F.count("*").alias("n")))
+    keyed = names.select(F.pandas_udf(fold, "string")("name").alias("city_key"), "city_code", "n")
+    return keyed.groupBy("city_key").agg(F.sum("n").cast("bigint").alias("n_stores"),
                                          F.count_distinct("city_code").cast("bigint").alias("n_codes"))
 
 

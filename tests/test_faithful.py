@@ -1,10 +1,11 @@
 """Files keep values as they are, and dates don't follow the session's time zone."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.sinks import write_csv_report
-from tessera.plans import stores, summaries
-from tessera.sources import csv
+from tessera.plans import assignment, reports, stores, summaries
+from tessera.sources import csv, tables
 
 
 def test_csv_round_trip(spark, scratch):
@@ -35,3 +36,18 @@ def test_dates_do_not_follow_the_session(spark, small, job):
 def test_layout_stores_whole_grids(spark, small, scratch):
     summaries.district_layout(spark, small, f"{scratch}/layout")
     assert "center" in spark.read.parquet(f"{scratch}/layout").columns
+
+
+def test_city_names_are_folded_fully(spark, small, scratch):
+    # Made-up city names for the test.
+    name = F.element_at(F.array(*map(F.lit, ["STRASSE", " straße", None])), (F.col("poi_id") % 3 + 1).cast("int"))
+    tables.poi_info(spark, small).withColumn("city_name", name).write.parquet(f"{scratch}/poi_info.parquet")
+    assert {r.city_key for r in stores.city_store_counts(spark, scratch).collect()} == {"strasse", None}
+
+
+def test_centre_matching_takes_a_precision(spark, small):
+    poi, grids = tables.poi_info(spark, small), tables.grid_info(spark, small)
+    found = [assignment.assign_stores(poi, grids, "center", bits).where("grid_code <> ''").count() for bits in (20, 30)]
+    assert found[0] > found[1] > 0
+    assert (reports.match_report_rows(spark, small, "center", 20).count()
+            > reports.match_report_rows(spark, small, "center", 30).count())
