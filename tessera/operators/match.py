@@ -72,15 +72,17 @@ def assign_first(points: DataFrame, index: GridIndex, out: str = "grid_code", em
                  lon: str = "_lon", lat: str = "_lat", with_district: str | None = None) -> DataFrame:
     """Append the smallest containing grid's code to every point row (``empty`` when none).
 
-    One output row per input row; copies stay copies.
+    One output row per input row; copies stay copies.  The match is exploded
+    rather than projected, because Spark would repeat a projected containment
+    test in every filter on its result.
     """
     cand = attach_candidates(points, index, lon, lat)
-    first = first_entry(lon, lat)
-    code = first.getField("grid_code")
+    first = cand.withColumn("_first", F.explode_outer(F.slice(containing(lon, lat), 1, 1)))
+    code = F.col("_first.grid_code")
     cols = {out: F.coalesce(code, F.lit(empty)) if empty is not None else code}
     if with_district:
-        cols[with_district] = first.getField("district_code")
-    return cand.withColumns(cols).drop(CANDS)
+        cols[with_district] = F.col("_first.district_code")
+    return first.withColumns(cols).drop(CANDS, "_first")
 
 
 def pairs(points: DataFrame, index: GridIndex, keep: Column | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import geohash as gh
 from tessera.operators import match, prepare
 from tessera.plans import sqlparts as sp
-from tessera.plans.common import raw_grid_index
+from tessera.plans.common import raw_grid_index, write_table
 from tessera.sources import tables
 
 CELL_BITS = 30
@@ -43,8 +43,7 @@ def approx_distinct_cells(spark: SparkSession, base: str, rsd: float = DISTINCT_
 def grid_loads(spark: SparkSession, base: str) -> DataFrame:
     """Store rows whose smallest containing grid is each grid of the map (0 when none)."""
     pts = prepare.points_from_text(tables.poi_info(spark, base).select("location"), reason=None)
-    cand = match.attach_candidates(pts, raw_grid_index(spark, base))
-    coded = cand.select(match.first_code().alias("grid_code")).where(F.col("grid_code").isNotNull())
+    coded = match.assign_first(pts, raw_grid_index(spark, base), empty=None).where(F.col("grid_code").isNotNull())
     loads = coded.groupBy("grid_code").agg(F.count("*").alias("load"))
     grids = tables.grid_info(spark, base).select("grid_code")
     return grids.join(loads, "grid_code", "left").select(
@@ -62,9 +61,8 @@ def approx_grid_load_quantiles(spark: SparkSession, base: str, accuracy: int = Q
 
 def approx_hot_cells(spark: SparkSession, base: str, min_share: float = HOT_SHARE) -> DataFrame:
     """6-character cells holding at least ``min_share`` of the valid store rows, with their share."""
-    keyed = _keyed_points(spark, base)
-    counts = keyed.groupBy("_cell").agg(F.count("*").alias("n"))
-    total = max(keyed.count(), 1)
+    counts = write_table(_keyed_points(spark, base).groupBy("_cell").agg(F.count("*").alias("n")), spark, "cell_counts")
+    total = counts.agg(F.sum("n")).first()[0] or 1
     share = F.col("n") / F.lit(float(total))
     return counts.where(share >= min_share).select(
         gh.key_to_text(F.col("_cell"), CELL_BITS).alias("geohash"), share.cast("double").alias("share"))

@@ -53,6 +53,16 @@ def test_current_version_jobs_skip_unused_columns(spark, small):
             assert "address:" not in line and "create_time:" not in line
 
 
+@pytest.mark.parametrize("job", [
+    "grid_poi_counts", "district_mismatch", "district_poi_counts", "brand_district_counts", "store_type_mix_by_grid",
+    "grid_brand_mix", "grid_open_store_timeline"])
+def test_containment_is_tested_once(spark, small, job):
+    from tessera.plans import analytics
+    plan = getattr(analytics, job)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("filter(_grids#") == 1
+    assert plan.count("Relation [poi_id#") == 1
+
+
 def test_one_output_row_per_input_row(spark, odd):
     poi = tables.poi_info(spark, odd)
     out = assignment.assign_stores(poi, tables.grid_info(spark, odd))
