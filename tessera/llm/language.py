@@ -102,10 +102,12 @@ class LanguageModel:
         out = {}
         for a, b in combinations(classes, 2):
             rows = (labels == a) | (labels == b)
-            out[a, b] = train_machine(x[rows], np.where(labels[rows] == a, 1, -1).astype(np.float32))
+            out[a, b] = train_machine(x[rows].astype(np.float32), np.where(labels[rows] == a, 1, -1).astype(np.float32))
         return out
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not self.families:
+            return np.full(len(x), "und", dtype=object), np.zeros(len(x))
         best, sure = vote(x, self.families, self.between)
         names = np.empty(len(x), dtype=object)
         for i, family in enumerate(self.families):
@@ -118,15 +120,18 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, per_language: int = 800) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``per_language`` texts of each language at most."""
+    """Learn from ``text`` and ``lang`` of about ``per_language`` texts of each language at most.
+
+    Without any such text, the model answers ``und`` to everything.
+    """
     sample = bounded_sample(labelled.where("lang is not null and text is not null"), "lang", per_language)
 
     def vectors(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         return [pa.array([row.tobytes() for row in trigrams(data, offsets).astype(np.float16)], pa.binary())]
 
-    rows = append(sample, ["lang"], F.lower("text"), "x binary", vectors).toPandas()
-    x = np.stack([np.frombuffer(v, dtype=np.float16) for v in rows["x"]]).astype(np.float32)
-    return LanguageModel(x, rows["lang"].to_numpy())
+    rows = append(sample, ["lang"], F.lower("text"), "x binary", vectors).toArrow()
+    x = np.array([np.frombuffer(v.as_buffer(), dtype=np.float16) for v in rows["x"]], np.float16).reshape(-1, WIDTH)
+    return LanguageModel(x, np.array(rows["lang"].to_pylist(), dtype=object))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

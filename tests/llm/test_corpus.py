@@ -178,3 +178,9 @@ def test_languages_on_held_out_texts(spark):
     documents = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     found = language.identify(documents, language.train(documents.where("doc_id < 40"))).collect()
     assert all(r.lang_pred == (r.lang or "und") for r in found)
+
+
+def test_languages_without_examples(spark, empty):
+    unnamed = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in language.identify(unnamed, language.train(unnamed)).collect()} == {"und"}
+    assert language.texts_in_known_languages(empty).count() == 0
