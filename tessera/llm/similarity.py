@@ -217,15 +217,25 @@ def links(documents: DataFrame, described: DataFrame, width: int, percent: int)
     return first.union(_linked(rest, nodes, documents, width, percent))
 
 
+def _grouped(documents: DataFrame, keep: list[str], width: int, percent: int) -> DataFrame:
+    """The columns ``keep`` of every document with ``n_shingles`` and ``group``.
+
+    Exactly the documents that links connect share a group, whatever their ids;
+    an empty set has none.
+    """
+    described = stored(sets(documents, keep, width), "shingle_sets")
+    groups = components(links(documents, described, width, percent))
+    return described.join(groups, "node", "left").select(
+        *keep, "n_shingles", F.coalesce("component", "node").alias("group"))
+
+
 def similar_groups(documents: DataFrame, keep: list[str], width: int = 5, percent: int = 80) -> DataFrame:
     """The columns ``keep`` of every document with ``n_shingles`` and ``component_id``.
 
     That is the smallest ``doc_id`` that links lead to, the document's own
     included; ``keep`` must hold ``doc_id``.
     """
-    described = stored(sets(documents, keep, width), "shingle_sets")
-    groups = components(links(documents, described, width, percent))
-    named = described.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    named = _grouped(documents, keep, width, percent)
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
         *keep, "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
@@ -239,7 +249,8 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 def without_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of similar ones: that with the smallest id.  Texts without words all stay."""
     keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = similar_groups(keyed, ["doc_id", "_row"], width, percent)
-    kept = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min_by("_row", F.struct("doc_id", "_row")))
-    kept = kept.toDF("component_id", "_row").select("_row").union(groups.where("n_shingles = 0").select("_row"))
-    return keyed.join(kept.distinct(), "_row").dropDuplicates(["_row"]).select(*documents.columns)
+    groups = _grouped(keyed, ["doc_id", "_row"], width, percent).where("group is not null")
+    kept = groups.groupBy("group").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")).select("_row")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return (keyed.where(has_words).join(kept, "_row").dropDuplicates(["_row"]).select(*documents.columns)
+            .union(documents.where(~has_words)))

@@ -118,6 +118,13 @@ def test_similar_groups(documents, rows, empty):
     assert similarity.similar_groups(empty, ["doc_id"]).count() == 0
 
 
+def test_near_copies_go_whatever_the_ids(spark, rows):
+    texts = [rows[i][1] for i in (5, 6, 7, 8)]
+    made = [(i, t, None, None, 0) for i in (None, 1) for t in [*texts, texts[0], texts[1].upper(), "", "", None]]
+    found = similarity.without_near_copies(spark.createDataFrame(made, SCHEMA)).collect()
+    assert Counter(lowered(r.text) for r in found) == Counter({**dict.fromkeys(map(lowered, texts), 1), "": 6})
+
+
 @pytest.mark.parametrize("most", [1500, 1])
 def test_repeated_bytes(spark, documents, rows, scratch, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_SURROUNDINGS", most)
