@@ -30,13 +30,13 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the weights of the sources ask for."""
-    return mixing.mixed_documents(docs)
+    """Each document as often as the weights of the sources ask for, its copies numbered."""
+    return mixing.mixed_documents(docs, copy="copy")
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in uniformly random order over shards of equal counts."""
-    return sharding.shuffle_into_shards(docs, SHARDS)
+    return sharding.shuffle_into_shards(docs, SHARDS, copy="copy")
 
 
 STAGES = [

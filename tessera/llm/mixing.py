@@ -92,12 +92,13 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     return mix(table(spark, base, "documents")).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, copy: str | None = None, **options) -> DataFrame:
     """The mix itself: each document as often as the mix takes it, with its own columns.
 
     Documents stay whole: the one in which a source's cut falls is taken once
     more if the mix takes at least half of it, so a source misses its budget by
-    less than half a document.
+    less than half a document.  ``copy`` names a column to add, which counts the
+    times a document is taken from 1.
     """
     chosen = mix(documents, **options)
     times = chosen.where("size > 0").select(
@@ -105,4 +106,4 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     times = times.where("_times > 0").groupBy("_key").agg(F.max("_times").alias("_times"))
     keyed = documents.withColumn("_key", F.xxhash64(F.lit(options.get("seed", 17)), "doc_id", "text"))
     return (keyed.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[keyed[c] for c in documents.columns]))
+            .select(*[keyed[c] for c in documents.columns], *([F.col("_copy").alias(copy)] if copy else [])))

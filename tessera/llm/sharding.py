@@ -7,8 +7,8 @@ permuted and cut by its row of that matrix, the pieces are exchanged, and each
 shard is permuted again.  Every order comes from seeded hashes: reruns and
 recomputed tasks agree.
 
-Null ids and null texts are ordinary values.  Rows that are equal in id and text
-are interchangeable.  With fewer documents than shards, some shards stay empty.
+Null ids and null texts are ordinary values.  Equal rows are numbered, so that each
+has a place of its own.  With fewer documents than shards, some shards stay empty.
 """
 
 from __future__ import annotations
@@ -55,11 +55,24 @@ def _hypergeometric(draw: np.random.Generator, good: int, bad: int, size: int) -
     return int(min(max(round(draw.normal(size * share, spread)), size - bad, 0), good, size))
 
 
-def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 23) -> DataFrame:
-    """The documents with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard)."""
+def _numbered(documents: DataFrame, copy: str) -> DataFrame:
+    """The documents with the column ``copy``, which counts equal rows from 1."""
+    counted = documents.groupBy(*documents.columns).agg(F.count(F.lit(1)).alias(copy))
+    return counted.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), copy)))
+
+
+def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 23, copy: str | None = None) -> DataFrame:
+    """The documents with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard).
+
+    ``copy`` names a column that already tells equal rows apart; it is left out
+    of the result.
+    """
     spark = documents.sparkSession
     blocks = max(1, -(-documents.count() // BLOCK_ROWS))
-    rows = (documents.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    columns = [c for c in documents.columns if c != copy]
+    if copy is None:
+        documents = _numbered(documents, "_copy")
+    rows = (documents.withColumn("_key", F.xxhash64(F.lit(seed), *documents.columns))
             .withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), "_key"), F.lit(blocks))))
     sizes = rows.groupBy("_block").count().toPandas().sort_values("_block")
     sent = communication_matrix(sizes["count"].to_numpy(dtype=np.int64), shards, seed)
@@ -77,7 +90,7 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 23) -> Da
     order = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_again"))
     return (dealt.withColumn("_order", order).join(starts, ["shard", "_part"])
             .withColumn("slot", F.col("_start") + F.col("_order") - 1)
-            .select(*[dealt[c] for c in documents.columns], "shard", "slot"))
+            .select(*[dealt[c] for c in columns], "shard", "slot"))
 
 
 def shard_plan(spark: SparkSession, base: str) -> DataFrame:

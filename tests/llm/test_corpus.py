@@ -74,6 +74,16 @@ def test_shards_are_even_and_gapless(documents, rows, empty):
     assert sharding.shuffle_into_shards(empty, 4).count() == 0
 
 
+def test_copies_are_placed_on_their_own(spark):
+    once = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    numbered = once.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    for twice, copy in ((once.union(once), None), (numbered, "copy")):
+        found = sharding.shuffle_into_shards(twice, 4, copy=copy)
+        assert found.columns == ["doc_id", "text", "shard", "slot"] and found.count() == 600
+        together = found.groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).where("n = 1").count()
+        assert 40 < together < 110  # a quarter of the pairs is expected to share a shard
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_overlap(spark, documents, rows, short):
     items = [(1, rows[7][1]), (2, " ".join(rows[7][1].split()[50:65])), (3, None), (4, "ÉTÉ  nowhere " * 8)]
