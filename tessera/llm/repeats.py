@@ -167,15 +167,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                     .withColumn("kinds", F.count(F.lit(1)).over(of_gram)).where("n > 1 or kinds > 1"), "shared_anchors")
     whole = found.join(shared.where("n > 1").select("gram", "around"), ["gram", "around"]).select("key", "start", "end")
 
-    wanted = folded_set(shared.where(f"kinds between 2 and {MOST_SURROUNDINGS}").select("place"))
+    chosen = shared.where(f"kinds between 2 and {MOST_SURROUNDINGS}").select("gram", "place")
+    wanted = folded_set(chosen.select("place"))
 
     def surroundings(data, hasher, keys, gram, around, start, first, last):
-        rows = np.flatnonzero(among(wanted, _place(keys, start)))
+        places = _place(keys, start)
+        rows = np.flatnonzero(among(wanted, places))
         pieces = [data[a: b + SPAN].tobytes() for a, b in zip(first[rows].tolist(), last[rows].tolist(), strict=True)]
-        return [pa.array(gram[rows].view(np.int64)), pa.array(keys[rows]), pa.array(start[rows]),
-                pa.array(pieces, pa.binary())]
+        return [pa.array(gram[rows].view(np.int64)), pa.array(places[rows].view(np.int64)), pa.array(keys[rows]),
+                pa.array(start[rows]), pa.array(pieces, pa.binary())]
 
-    partly = (_described(documents, "gram long, key long, start long, around binary", surroundings)
+    # The folded set lets others pass too, more with every place in it; an index must hold the chosen ones only.
+    partly = (_described(documents, "gram long, place long, key long, start long, around binary", surroundings)
+              .join(chosen, ["gram", "place"], "left_semi").dropDuplicates(["gram", "place"]).drop("place")
               .repartition("gram").sortWithinPartitions("gram").mapInArrow(_index, "key long, start long, end long"))
     spans = whole.union(partly)
     crowded = shared.where(f"kinds > {MOST_SURROUNDINGS}").select("gram").distinct()

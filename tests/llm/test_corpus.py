@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,18 @@ def test_repeated_bytes(spark, documents, rows, scratch, monkeypatch, most):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in found) == expected
 
 
+def test_an_index_holds_the_chosen_surroundings_only(documents, monkeypatch):
+    def places(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("key", "start", "start")], ["key", "start", "end"])
+
+    monkeypatch.setattr(repeats, "_index", places)
+    keyed = documents.select("text", F.xxhash64("doc_id", "text").alias("key"))
+    few = repeats.repeated_spans(keyed).where("start = end").collect()
+    monkeypatch.setattr(repeats, "folded_set", lambda keys: np.full(1 << 18, ~np.uint64(0)))  # as if full
+    assert few and sorted(repeats.repeated_spans(keyed).where("start = end").collect()) == sorted(few)
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", ""),
              (5, "http://e", "line\r\n\r\nWARC/1.1\r\n\r\n"), (6, "http://f", "x" * 100_000), (2, None, "<p>é</p>")]
