@@ -31,7 +31,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+    text = F.coalesce(text, F.lit(""))
+    ascii_only = F.octet_length(text) == F.length(text)  # lower() is faster, and changes A-Z alone there
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
@@ -78,11 +80,8 @@ def _benchmark_windows(items: DataFrame, short: list[int]) -> DataFrame:
 
 def _proposed(documents: DataFrame, items: DataFrame, short: list[int]) -> DataFrame:
     """Keys of documents that may hold an item, with the fingerprints they share with long items."""
-    def marks(text: Column) -> Column:  # folds more than A-Z: proposes more, misses nothing
-        return fingerprints(F.split(F.lower(text), SEPARATORS))
-
-    long_items = items.where(f"size(words) >= {WINDOW}").select(F.explode(marks(F.col("text"))).alias("mark"))
-    keys = (documents.select("key", F.explode(F.array_distinct(marks(F.col("text")))).alias("mark"))
+    long_items = items.where(f"size(words) >= {WINDOW}").select(F.explode(fingerprints(F.col("words"))).alias("mark"))
+    keys = (documents.select("key", F.explode(F.array_distinct(fingerprints(words(F.col("text"))))).alias("mark"))
             .join(long_items.distinct(), "mark").groupBy("key").agg(F.collect_set("mark").alias("marks")))
     if short:
         rare = items.where(f"size(words) < {WINDOW}").select(_longest(F.col("words")).alias("word")).distinct()
@@ -102,7 +101,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     proposed = stored(_proposed(keyed, items, short), "proposed_documents")
 
     def candidates(tokens: Column) -> Column:
-        marks = fingerprints(F.transform(tokens, F.lower))
+        marks = fingerprints(tokens)
         starts = F.filter(F.transform(marks, lambda m, i: F.when(F.array_contains("marks", m), i + 1)),
                           lambda i: i <= F.size(tokens) - WINDOW + 1)
         return F.concat(_windows(tokens, WINDOW, starts), *[_windows(tokens, width) for width in short])

@@ -85,6 +85,13 @@ def test_copies_are_placed_on_their_own(spark):
         assert 40 < together < 110  # a quarter of the pairs is expected to share a shard
 
 
+def test_benchmark_text_in_greek_capitals(spark):
+    item = "Δ.Σ. " * 5
+    documents = spark.createDataFrame([(1, f"before {item} after"), (2, "Δ.Σ. alone")], "doc_id long, text string")
+    found = decontamination.overlaps(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r.n_hit, r["items"]) for r in found.collect()] == [(10, ["1"])]
+
+
 @pytest.mark.parametrize("short", [False, True])
 def test_benchmark_overlap(spark, documents, rows, short):
     items = [(1, rows[7][1]), (2, " ".join(rows[7][1].split()[50:65])), (3, None), (4, "ÉTÉ  nowhere " * 8)]
