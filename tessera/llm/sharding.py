@@ -37,22 +37,11 @@ def communication_matrix(block_sizes: np.ndarray, shards: int, seed: int) -> np.
 
 
 def _split(draw: np.random.Generator, room: np.ndarray, size: int) -> np.ndarray:
-    """Draw ``size`` places without replacement from ``room``, shard by shard."""
-    out, left = np.zeros(len(room), dtype=np.int64), int(room.sum())
-    for j, places in enumerate(room.tolist()):
-        left -= places
-        out[j] = _hypergeometric(draw, places, left, size)
-        size -= out[j]
-    return out
-
-
-def _hypergeometric(draw: np.random.Generator, good: int, bad: int, size: int) -> int:
-    """numpy's generator takes counts below 10**9; larger ones use the normal limit, kept within its bounds."""
-    if good + bad < 10**9:
-        return int(draw.hypergeometric(good, bad, size)) if size else 0
-    share, total = good / (good + bad), good + bad
-    spread = np.sqrt(size * share * (1 - share) * (total - size) / (total - 1))
-    return int(min(max(round(draw.normal(size * share, spread)), size - bad, 0), good, size))
+    """Draw ``size`` places without replacement from ``room`` and count them per shard."""
+    if size == room.sum():
+        return room.copy()
+    places = draw.choice(int(room.sum()), size, replace=False, shuffle=False)
+    return np.bincount(np.searchsorted(room.cumsum(), places, side="right"), minlength=len(room))
 
 
 def _numbered(documents: DataFrame, copy: str) -> DataFrame:

@@ -85,6 +85,12 @@ def test_copies_are_placed_on_their_own(spark):
         assert 40 < together < 110  # a quarter of the pairs is expected to share a shard
 
 
+def test_small_blocks_of_a_large_corpus_reach_all_shards():
+    sent = sharding.communication_matrix(np.array([1] * 4000 + [4 * 10**9]), 40, seed=1)
+    assert (sent.sum(axis=1)[:4000] == 1).all() and np.ptp(sent.sum(axis=0)) <= 1
+    assert (abs(sent[:4000].sum(axis=0) - 100) < 50).all()
+
+
 def test_benchmark_text_in_greek_capitals(spark):
     item = "Δ.Σ. " * 5
     documents = spark.createDataFrame([(1, f"before {item} after"), (2, "Δ.Σ. alone")], "doc_id long, text string")
