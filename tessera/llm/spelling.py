@@ -1,27 +1,29 @@
-"""Grouping spelling variants of words: a search for words one edit apart through a trie kept as a table.
+"""Grouping spelling variants of words: a search for words one edit apart through tries kept as a table.
 
 Words that differ in one letter share everything before it and everything after
-it, and one of the two is at least half of the word.  So the trie holds every
-word twice, forwards and backwards, and each search starts half way down, where
-few words are left.
+it, and one of the two is at least half of the word.  So every word is filed
+forwards and backwards, in a trie of the words that share its first half, and
+each search starts where few words are left.
 
-The trie is a table of edges between forks, the places where words part or end.
-The search joins it, level by level, with a frontier of (word, position, node,
-edits): a state follows the edge that spells its next letters, and a state
+The tries are one table of edges between forks, the places where words part or
+end.  The search joins it, level by level, with a frontier of (word, position,
+node, edits): a state follows the edge that spells its next letters, and a state
 without an edit may also spend its one edit on an edge that starts otherwise.
 States that end with a word of the trie, one edit spent, give a pair of neighbours.
-Nodes are named by 64-bit hashes; a last comparison of the words takes out what
-equal hashes would let in.
+Every edge carries a mask of how the words beyond it end, so that states with no
+word to reach are dropped at once.  Nodes are named by 64-bit hashes; a last
+comparison of the words takes out what equal hashes would let in.
 
 Null and empty texts have no words.  In documents without an id no letter is
-dropped.  Repeated rows count as often as they occur.  A word may be of any
-length; naming its nodes takes time that grows with the square of it.
+dropped.  Repeated rows count as often as they occur.  A word may be of any length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,71 +44,130 @@ def word_counts(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_
     """
     runs = F.regexp_extract_all("text", F.lit(f"[A-Za-z\\u00C0-\\u00FF]{{{least_letters},}}"), F.lit(0))
     spelled = (documents.select(F.col("doc_id").cast("string").alias("id"), F.explode(runs).alias("run"))
-               .select("id", F.translate("run", UPPER, LOWER).alias("run")))
-    place = F.crc32(F.concat("id", F.lit(":"), "run"))
-    lost = (place % F.length("run")).cast("int")
+               .select("id", F.translate("run", UPPER, LOWER).alias("run"))
+               .select("run", F.crc32(F.concat("id", F.lit(":"), "run")).alias("place")))
+    lost = (F.col("place") % F.length("run")).cast("int")
     slipped = F.concat(F.substring("run", F.lit(1), lost), F.substring("run", lost + 2, F.length("run")))
-    word = F.when(place % slip_every == 0, slipped).otherwise(F.col("run"))
+    word = F.when(F.col("place") % slip_every == 0, slipped).otherwise(F.col("run"))
     return (spelled.select(word.alias("word")).where(F.length("word") >= least_letters)
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count))
 
 
-def _paths(words: DataFrame) -> DataFrame:
-    """Every word as ``text`` in both directions (``back``), with the forks on the second half of its path."""
+def _ending(text: Column, length: Column) -> Column:
+    """One bit of 63 for the last two letters and the length of a word."""
+    bit = F.crc32(F.concat(F.right(text, F.lit(2)), length.cast("string"))) % 63
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+
+
+def _filed(words: DataFrame) -> DataFrame:
+    """Every word as ``text`` in both directions (``back``), under each first ``half`` its neighbours may start with."""
     texts = words.select("n", F.inline(F.array(
-        F.struct(F.col("word").alias("text"), F.lit(False).alias("back")), F.struct(F.reverse("word").alias("text"), F.lit(True).alias("back")))))
-    depth = F.explode(F.sequence(F.floor((F.length("text") - 1) / 2).cast("int"), F.length("text")))
-    places = texts.select("*", depth.alias("depth")).withColumn(
-        "node", F.xxhash64("back", F.substring("text", F.lit(1), F.col("depth"))))
-    letter = F.substring("text", F.col("depth") + 1, F.lit(1))
-    forks = places.groupBy("node").agg(F.min(letter).alias("low"), F.max(letter).alias("high")).where("low <> high")
-    return places.join(forks.select("node"), "node").groupBy("text", "back", "n").agg(
-        F.array_sort(F.collect_list(F.struct("depth", "node"))).alias("forks"))
-
-
-def _edges(paths: DataFrame) -> DataFrame:
-    """The trie: from ``node``, the letters of ``label`` lead to ``child``, or to the end of the word ``leaf``."""
-    def edge(fork: Column, i: Column) -> Column:
-        following = F.get("forks", i + 1)
-        until = F.coalesce(following["depth"], F.length("text"))
-        last = following.isNull()
-        return F.struct(fork["node"].alias("node"), F.substring("text", fork["depth"] + 1, until - fork["depth"]).alias("label"),
-                        following["node"].alias("child"), F.when(last, F.col("text")).alias("leaf"),
-                        F.when(last, F.col("n")).alias("leaf_n"))
-    return paths.select(F.inline(F.transform("forks", edge))).distinct()
+        F.struct(F.col("word").alias("text"), F.lit(False).alias("back")),
+        F.struct(F.reverse("word").alias("text"), F.lit(True).alias("back")))))
+    halves = F.sequence(F.expr("(length(text) - 1) div 2"), F.expr("(length(text) + 1) div 2"))
+    return texts.select("*", F.explode(halves).alias("half")).withColumn(
+        "root", F.xxhash64("back", "half", F.substring("text", F.lit(1), F.col("half").cast("int"))))
+
+
+def _forks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of the tries of words sorted by root and text; memory holds the path to one word."""
+    path, edges = [], []  # the forks above the word: letters before the fork, endings beyond it
+
+    def file(word: tuple, shared: int, last: bool) -> None:
+        """Add the edges that end with ``word``; the next one shares ``shared`` letters, or none (``last``)."""
+        root, half, text, n, endings = word
+        if not path:
+            if last:
+                return  # alone under its root
+            path.append([half, 0])
+        end, leaf = len(text), True
+        while True:
+            if path[-1][0] < shared:
+                path.append([shared, 0])
+            edges.append((root, text, n, path[-1][0], end, leaf, endings))
+            path[-1][1] |= endings
+            if path[-1][0] <= shared:
+                break
+            end, endings = path.pop()
+            leaf = False
+        if last:
+            path.clear()
+
+    def batch_of_edges() -> pa.RecordBatch:
+        columns = [pa.array(column) for column in zip(*edges, strict=True)]
+        edges.clear()
+        return pa.RecordBatch.from_arrays(columns, ["root", "text", "n", "start", "end", "leaf", "endings"])
+
+    before = None
+    for batch in batches:
+        for word in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if before is not None:
+                shared, one, two = before[1], before[2], word[2]
+                last = word[0] != before[0] or one[:shared] != two[:shared]
+                while not last and shared < min(len(one), len(two)) and one[shared] == two[shared]:
+                    shared += 1
+                file(before, shared, last)
+            before = word
+        if edges:
+            yield batch_of_edges()
+    if before is not None:
+        file(before, before[1], True)
+    if edges:
+        yield batch_of_edges()
+
+
+def _edges(filed: DataFrame) -> DataFrame:
+    """The tries: from ``node``, the letters of ``label`` lead to the fork ``child``, or to the end of the word ``leaf``."""
+    rows = (filed.select("root", "half", "text", "n", _ending(F.col("text"), F.length("text")).alias("endings"))
+            .repartition("root").sortWithinPartitions("root", "text")
+            .mapInArrow(_forks, "root long, text string, n long, start long, end long, leaf boolean, endings long"))
+
+    def node(depth: str) -> Column:
+        return F.xxhash64("root", F.substring("text", F.lit(1), F.col(depth).cast("int")))
+
+    return rows.select(
+        node("start").alias("node"),
+        F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int")).alias("label"),
+        F.when(~F.col("leaf"), node("end")).alias("child"), F.col("end").alias("depth"), "endings",
+        F.when(F.col("leaf"), F.col("text")).alias("leaf"), F.when(F.col("leaf"), F.col("n")).alias("leaf_n"))
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one edge further on; those at the end of a word have a ``leaf``."""
     spent = F.col("edits") == 1
     own = F.substring("text", F.col("position") + 1, F.lit(1)) == F.substring("label", 1, 1)
-    # Letters left out of the word and of the label: none, or one of either or both for the edit.
-    skips = F.inline(F.array(*[F.struct(F.lit(a).alias("of_word"), F.lit(b).alias("of_label"))
-                               for a, b in ((0, 0), (1, 0), (0, 1), (1, 1))]))
-    moves = frontier.join(edges, "node").where(own | ~spent).select("*", own.alias("own"), skips)
-    edit = F.col("of_word") + F.col("of_label") > 0
-    allowed = F.when(spent | F.col("own"), ~edit).otherwise(edit)
+
+    def skips(*pairs: tuple[int, int]) -> Column:
+        return F.array(*[F.struct(F.lit(a).alias("of_word"), F.lit(b).alias("of_label")) for a, b in pairs])
+
+    # The edit leaves out a letter of the word, of the label, or one of each.
+    moves = frontier.join(edges, "node").where(own | ~spent).select(
+        "*", F.inline(F.when(own, skips((0, 0))).otherwise(skips((1, 0), (0, 1), (1, 1)))))
     start = F.col("position") + F.col("of_word")
     left = F.length("label") - F.col("of_label")
     follows = F.substring("text", start + 1, left) == F.substring("label", F.col("of_label") + 1, left)
-    reached = moves.where(allowed & (left >= 0) & (start + left <= F.length("text")) & follows).select(
+    reached = moves.where((left >= 0) & (start + left <= F.length("text")) & follows).select(
         "text", "back", (start + left).alias("position"), F.col("child").alias("node"),
-        F.when(edit, 1).otherwise(F.col("edits")).alias("edits"), "leaf", "leaf_n")
-    return reached.where("node is not null or (edits = 1 and position = length(text))")
+        F.greatest("edits", "of_word", "of_label").alias("edits"), "depth", "endings", "leaf", "leaf_n")
+    rest = F.length("text") - F.col("position")
+    hopeful = (F.col("edits") == 0) | (rest < 2) | (
+        F.col("endings").bitwiseAND(_ending(F.col("text"), F.col("depth") + rest)) != 0)
+    return reached.where(F.when(F.col("leaf").isNull(), hopeful).otherwise((F.col("edits") == 1) & (rest == 0))).drop(
+        "depth", "endings")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for any two of ``words`` (word, n) that are one edit apart; pairs may repeat."""
-    paths = stored(_paths(words), "trie_paths")
-    edges = stored(_edges(paths), "trie_edges")
-    first = F.get(F.filter("forks", lambda f: f["depth"] >= F.floor(F.length("text") / 2)), F.lit(0))
-    frontier = paths.select("text", "back", first["depth"].alias("position"), first["node"].alias("node"),
-                            F.lit(0).alias("edits")).where("node is not null")
+    filed = _filed(words)
+    edges = stored(_edges(filed), "trie_edges")
+    frontier = filed.where("half = length(text) div 2").select(
+        "text", "back", F.col("half").cast("int").alias("position"),
+        F.xxhash64("root", F.substring("text", F.lit(1), F.col("half").cast("int"))).alias("node"), F.lit(0).alias("edits"))
     found = []
     while not found or not frontier.isEmpty():
         states = stored(_advance(frontier, edges), "trie_frontier")
         found.append(states.where("leaf is not null"))
-        frontier = states.where("node is not null").drop("leaf", "leaf_n")
+        frontier = states.where("leaf is null").drop("leaf", "leaf_n")
 
     def forwards(column: str) -> Column:
         return F.when(F.col("back"), F.reverse(column)).otherwise(F.col(column))
