@@ -69,10 +69,10 @@ def _classes(vectors: DataFrame, n_documents: int, n_words: int, top: int) -> Da
 def _best(classes: DataFrame, weights: np.ndarray, items: list[np.ndarray], top: int) -> DataFrame:
     """Per task and item (by its place in ``items``), the ``top`` classes of highest score and smallest first member."""
     parts = [np.unique(x, return_counts=True) for x in items]
-    word = np.concatenate([w for w, _ in parts])
+    word = np.concatenate([np.zeros(0, dtype=np.int64), *[w for w, _ in parts]])
     by_word = np.argsort(word, kind="stable")
-    item = np.repeat(np.arange(len(items)), [len(w) for w, _ in parts])[by_word]
-    value = (np.concatenate([n for _, n in parts]) * weights[word])[by_word]
+    item = np.repeat(np.arange(len(items)), np.array([len(w) for w, _ in parts], dtype=np.int64))[by_word]
+    value = (np.concatenate([np.zeros(0, dtype=np.int64), *[n for _, n in parts]]) * weights[word])[by_word]
     first = np.searchsorted(word[by_word], np.arange(len(weights) + 1))
 
     def scores(m: np.ndarray, words: pa.ListArray, times: pa.ListArray) -> np.ndarray:
@@ -90,7 +90,7 @@ def _best(classes: DataFrame, weights: np.ndarray, items: list[np.ndarray], top:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [[] for _ in items]  # (-score, first member, members), in order
         for whole in batches:
-            size = max(1, CELLS // len(items))
+            size = max(1, CELLS // max(1, len(items)))
             for batch in (whole.slice(i, size) for i in range(0, whole.num_rows, size)):
                 m, words, times, members = batch.columns
                 found = scores(m.to_numpy(), words, times)
@@ -108,7 +108,7 @@ def _best(classes: DataFrame, weights: np.ndarray, items: list[np.ndarray], top:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
                                              ["item", "score", "members"])
 
-    return classes.select("m", "words", "times", "members").mapInArrow(rank, "item int, score long, members array<long>")
+    return classes.select("m", "words", "times", "members").mapInArrow(rank, "item long, score long, members array<long>")
 
 
 def _ranked_block(documents: DataFrame, items: DataFrame, top: int) -> DataFrame:
@@ -130,7 +130,7 @@ def _ranked_block(documents: DataFrame, items: DataFrame, top: int) -> DataFrame
              .select("item", "score", F.explode("members").alias("doc_id"))
              .withColumn("rank", F.row_number().over(each)).where(F.col("rank") <= top))
     names = documents.sparkSession.createDataFrame(
-        pa.table({"item": pa.array(range(len(texts)), pa.int32()), "item_id": rows["item_id"]}))
+        pa.table({"item": pa.array(range(len(texts)), pa.int64()), "item_id": rows["item_id"]}))
     return found.join(F.broadcast(names), "item").select(
         "item_id", "rank", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score")
 
