@@ -6,7 +6,9 @@ its own cell:
 
 * ``cover`` (default): a grid is filed under every cell its bounding box
   touches, so every point strictly inside it finds it -- the result does not
-  depend on the cell size;
+  depend on the cell size.  Grids that would fill too many cells go to coarser
+  ones, in an index of their own for each cell size in use; a grid as large as
+  the world takes four entries;
 * ``center``: a grid is filed only under the cell of its centre, the lossy
   rule of the original lookup, kept for comparison.
 
@@ -22,17 +24,18 @@ execution splits hot cells.  When a cell would list more grids than
 ``max_cell_grids``, the cover is rebuilt with finer cells, as long as finer
 cells still split the crowd and the cover stays within
 ``MAX_ENTRIES_PER_GRID`` entries per grid on average; grids that overlap at one
-spot cannot be separated by any cell size, so refinement stops there.
+spot cannot be separated by any cell size, so refinement stops there.  It also
+stops before finer cells would push further grids to the coarser indexes.
 ``center`` mode keeps its fixed precision because the precision is part of
 its meaning.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import geohash as gh
@@ -43,6 +46,13 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_MAX_CELL_GRIDS = 256
 # Refinement stops before the cover would hold more entries than this per grid on average.
 MAX_ENTRIES_PER_GRID = 64
+# A grid that touches more cells than MAX_ENTRIES_PER_GRID is filed under the first coarser cells
+# (COARSER_BITS fewer bits each time, down to COARSEST_BITS) of which it touches COARSE_ENTRIES at most.
+COARSER_BITS = 6
+COARSEST_BITS = 2
+COARSE_ENTRIES = 16
+# Such grids are first counted under this many negative keys, which no point has.
+PARKING = 4096
 # Estimated in-memory bytes of one grid entry (code, district, fourteen doubles)
 # and of one cell row of the index.
 _ENTRY_BYTES = 172
@@ -63,6 +73,7 @@ class GridIndex:
     n_cells: int
     n_entries: int
     max_cell_grids: int
+    coarser: tuple["GridIndex", ...] = ()
 
     def table(self) -> DataFrame:
         return F.broadcast(self.cells) if self.broadcast else self.cells
@@ -74,10 +85,10 @@ class GridIndex:
         back avoids rebuilding it from the grid table for every micro-batch and
         cuts its lineage.
         """
-        self.cells.write.mode("errorifexists").parquet(path)
-        cells = self.cells.sparkSession.read.parquet(path)
-        return GridIndex(cells, self.bits, self.candidates, self.broadcast, self.n_cells, self.n_entries,
-                         self.max_cell_grids)
+        own = f"{path.rstrip('/')}/bits={self.bits}"
+        self.cells.write.mode("errorifexists").parquet(own)
+        return replace(self, cells=self.cells.sparkSession.read.parquet(own),
+                       coarser=tuple(index.materialize(path) for index in self.coarser))
 
 
 def _setting(spark, key: str, default: int) -> int:
@@ -95,23 +106,34 @@ def with_bbox(polys: DataFrame) -> DataFrame:
                               "miny": F.when(ok, F.least(*ys)), "maxy": F.when(ok, F.greatest(*ys))})
 
 
-def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per grid with valid corners and cell its bounding box touches: entry fields + ``_cell``."""
+def _cell_ranges(bits: int) -> dict[str, Column]:
+    """First and last cell of the bounding box along each axis."""
+    return {"_ix0": gh.lon_index(F.col("minx"), bits), "_ix1": gh.lon_index(F.col("maxx"), bits),
+            "_iy0": gh.lat_index(F.col("miny"), bits), "_iy1": gh.lat_index(F.col("maxy"), bits)}
+
+
+def _touched(ranges: dict[str, Column]) -> Column:
+    return (ranges["_ix1"] - ranges["_ix0"] + 1) * (ranges["_iy1"] - ranges["_iy0"] + 1)
+
+
+def cover_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = (), most: int | None = None) -> DataFrame:
+    """One row per grid with valid corners and cell its bounding box touches: entry fields + ``_cell``.
+
+    A grid that touches more than ``most`` cells gets a single row with a negative ``_cell`` instead.
+    """
     fields = ENTRY_FIELDS + list(extra)
-    polys = with_bbox(polys)
-    xs = [F.col("minx"), F.col("maxx")]
-    ys = [F.col("miny"), F.col("maxy")]
+    ranged = with_bbox(polys).select(*fields, *[c.alias(name) for name, c in _cell_ranges(bits).items()])
     # Grids with an invalid corner have null bounds; sequence() of null is null and explodes to no rows.
-    ranged = polys.select(
-        *fields,
-        gh.lon_index(F.least(*xs), bits).alias("_ix0"),
-        gh.lon_index(F.greatest(*xs), bits).alias("_ix1"),
-        gh.lat_index(F.least(*ys), bits).alias("_iy0"),
-        gh.lat_index(F.greatest(*ys), bits).alias("_iy1"),
-    )
-    ex = ranged.withColumn("_ix", F.explode(F.sequence("_ix0", "_ix1"))) \
-               .withColumn("_iy", F.explode(F.sequence("_iy0", "_iy1")))
-    return ex.select(*fields, gh.interleave(F.col("_ix"), F.col("_iy"), bits).alias("_cell"))
+    columns, rows = F.sequence("_ix0", "_ix1"), F.sequence("_iy0", "_iy1")
+    cell = gh.interleave(F.col("_ix"), F.col("_iy"), bits)
+    if most is not None:
+        large = _touched({name: F.col(name) for name in ("_ix0", "_ix1", "_iy0", "_iy1")}) > most
+        parked = -1 - F.pmod(F.xxhash64("grid_code"), F.lit(PARKING))
+        columns = F.when(large, F.array(parked)).otherwise(columns)
+        rows = F.when(large, F.array(F.lit(0).cast("long"))).otherwise(rows)
+        cell = F.when(F.col("_ix") < 0, F.col("_ix")).otherwise(cell)
+    ex = ranged.withColumn("_ix", F.explode(columns)).withColumn("_iy", F.explode(rows))
+    return ex.select(*fields, cell.alias("_cell"))
 
 
 def center_cells(polys: DataFrame, bits: int, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -127,11 +149,26 @@ def _group(flat: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     return flat.groupBy("_cell").agg(F.sort_array(F.collect_list(entry)).alias("_grids"))
 
 
-def _measure(cells: DataFrame) -> tuple[int, int, int]:
-    sizes = cells.select(F.size("_grids").alias("n"))
-    row = sizes.agg(F.count("*").alias("cells"), F.coalesce(F.sum("n"), F.lit(0)).alias("entries"),
-                    F.coalesce(F.max("n"), F.lit(0)).alias("widest")).first()
-    return int(row["cells"]), int(row["entries"]), int(row["widest"])
+def _measure(cells: DataFrame) -> tuple[int, int, int, int]:
+    """Number of cells, entries, grids in the fullest cell, and grids too large for these cells."""
+    size, own = F.size("_grids"), F.col("_cell") >= 0
+    row = cells.agg(F.count_if(own), *[F.coalesce(f(F.when(kind, size)), F.lit(0))
+                                       for f, kind in ((F.sum, own), (F.max, own), (F.sum, ~own))]).first()
+    return tuple(int(v) for v in row)
+
+
+def _coarser(polys: DataFrame, bits: int, broadcast_bytes: int, extra: tuple[str, ...]) -> tuple[GridIndex, ...]:
+    """An index for each coarser cell size that grids too large for ``bits`` need."""
+    sizes = [*range(bits - COARSER_BITS, COARSEST_BITS, -COARSER_BITS), COARSEST_BITS]
+    fitting = F.coalesce(*[F.when(_touched(_cell_ranges(b)) <= COARSE_ENTRIES, F.lit(b)) for b in sizes])
+    large = with_bbox(polys).where(_touched(_cell_ranges(bits)) > MAX_ENTRIES_PER_GRID).withColumn("_bits", fitting)
+    out = []
+    for size in sorted(row[0] for row in large.select("_bits").distinct().collect()):
+        cells = _group(cover_cells(large.where(F.col("_bits") == size), size, extra), extra).persist(StorageLevel.MEMORY_AND_DISK)
+        n_cells, n_entries, widest, _ = _measure(cells)
+        small = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES <= broadcast_bytes
+        out.append(GridIndex(cells, size, "cover", small, n_cells, n_entries, widest))
+    return tuple(out)
 
 
 def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "cover",
@@ -153,15 +190,16 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
     best = None
     tried = {}
     while True:
-        flat = cover_cells(polys, bits, extra) if candidates == "cover" else center_cells(polys, bits, extra)
+        flat = (cover_cells(polys, bits, extra, MAX_ENTRIES_PER_GRID) if candidates == "cover"
+                else center_cells(polys, bits, extra))
         # The grouped index is kept (memory, spilling to disk) so measuring it
         # and joining it run the grid side once; lost blocks are recomputed.
         cells = _group(flat, extra).persist(StorageLevel.MEMORY_AND_DISK)
-        n_cells, n_entries, widest = _measure(cells)
-        tried[bits] = (cells, n_cells, n_entries, widest)
-        if best is None or widest < tried[best][3]:
+        n_cells, n_entries, widest, n_large = _measure(cells)
+        tried[bits] = (cells, n_cells, n_entries, widest, n_large)
+        if best is None or (widest < tried[best][3] and n_large == tried[best][4]):
             best = bits
-        if candidates == "center" or widest <= max_cell_grids or bits + 2 > gh.MAX_BITS:
+        if candidates == "center" or widest <= max_cell_grids or bits + 2 > gh.MAX_BITS or n_large > tried[best][4]:
             break
         if n_grids is None:
             n_grids = max(polys.where(F.col("corners_valid")).count(), 1)
@@ -171,8 +209,12 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
         bits += 2
     # Finer cells may not split a crowd of overlapping grids: keep the best precision seen.
     bits = best
-    cells, n_cells, n_entries, widest = tried.pop(bits)
+    cells, n_cells, n_entries, widest, n_large = tried.pop(bits)
     for other, *_ in tried.values():
         other.unpersist()
+    coarser = ()
+    if n_large:
+        cells = cells.where(F.col("_cell") >= 0)
+        coarser = _coarser(polys, bits, broadcast_bytes, extra)
     est = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES
-    return GridIndex(cells, bits, candidates, est <= broadcast_bytes, n_cells, n_entries, widest)
+    return GridIndex(cells, bits, candidates, est <= broadcast_bytes, n_cells, n_entries, widest, coarser)

@@ -37,16 +37,29 @@ def entry_contains(g: Column, px: Column, py: Column) -> Column:
     return entry_in_box(g, px, py) & geo.contains(px, py, _entry_corners(g))
 
 
-def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
-    """Left-join each point row to the grid list of its cell (``_grids``, null when none)."""
+def _attach(points: DataFrame, index: GridIndex, lon: str, lat: str, salt: Column, out: str) -> DataFrame:
     keyed = gh.with_cell_key(points, lon, lat, index.bits)
     if not index.broadcast:
-        # A shuffle would send every null key to one task; a hash of the row's
-        # own values spreads them (deterministically, so retried tasks agree).
-        salt = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_SPREAD))
         keyed = keyed.withColumn("_cell", F.coalesce(F.col("_cell"), salt))
-    joined = keyed.join(index.table(), "_cell", "left")
-    return joined.drop("_cell")
+    return keyed.join(index.table().withColumnRenamed(CANDS, out), "_cell", "left").drop("_cell")
+
+
+def attach_candidates(points: DataFrame, index: GridIndex, lon: str = "_lon", lat: str = "_lat") -> DataFrame:
+    """Left-join each point row to the grids it may lie in (``_grids``, null or empty when none).
+
+    These are the grids of its cell, and those of its coarser cells when some grids are filed there.
+    """
+    # A shuffle would send every null key to one task; a hash of the row's
+    # own values spreads them (deterministically, so retried tasks agree).
+    salt = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in points.columns]), F.lit(NULL_SPREAD))
+    joined = _attach(points, index, lon, lat, salt, CANDS)
+    if not index.coarser:
+        return joined
+    parts = [f"_coarser{i}" for i in range(len(index.coarser))]
+    for coarser, part in zip(index.coarser, parts, strict=True):
+        joined = _attach(joined, coarser, lon, lat, salt, part)
+    lists = F.filter(F.array(CANDS, *parts), lambda found: found.isNotNull())
+    return joined.withColumn(CANDS, F.sort_array(F.flatten(lists))).drop(*parts)
 
 
 def containing(lon: str = "_lon", lat: str = "_lat") -> Column:

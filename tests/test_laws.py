@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from tessera.operators import snapshots
+from tessera.operators import index as idx
+from tessera.operators import match, prepare, snapshots
 from tessera.operators.sinks import write_csv_report
 from tessera.plans import approx, assignment, cells, io, reports, stores, upsert
 from tessera.plans.common import raw_grid_index
@@ -121,6 +122,30 @@ def test_finer_cells_when_a_cell_is_crowded(spark, small):
     assert crowded.n_entries <= 4 * idx.MAX_ENTRIES_PER_GRID * n_grids
 
 
+@pytest.mark.parametrize("broadcast_bytes", [None, 0])
+def test_grids_of_any_size_take_few_entries(spark, small, broadcast_bytes):
+    shapes = tables.grid_shapes(spark, small)
+    polys = prepare.polygons_from_typed(shapes)
+    def box(code, x0, x1, y0, y1):
+        corner = {name: (y, x) for name, x, y in (
+            ("up_left", x0, y1), ("down_left", x0, y0), ("down_right", x1, y0), ("up_right", x1, y1))}
+        return (code, *corner.values(), None, 1)
+    large = {"A world": (-180.0, 180.0, -90.0, 90.0), "B land": (100.0, 121.5, 20.0, 50.0), "Z strip": (121.0, 122.0, 31.2, 31.2001)}
+    more = prepare.polygons_from_typed(spark.createDataFrame([box(k, *v) for k, v in large.items()], tables.GRID_SHAPES))
+    alone = idx.build_index(polys)
+    index = idx.build_index(polys.union(more), broadcast_bytes=broadcast_bytes)
+    assert not alone.coarser and index.bits == alone.bits
+    assert index.n_entries <= alone.n_entries + idx.MAX_ENTRIES_PER_GRID
+    assert sum(c.n_entries for c in index.coarser) <= len(large) * idx.COARSE_ENTRIES
+    points = prepare.points_from_struct(tables.poi_points(spark, small).select("poi_id", "location"))
+    found = points.select("poi_id", "_lon", "_lat")
+    got = {(r.poi_id, r._lon, r._lat): r.codes for r in match.attach_candidates(found, index).select(
+        "poi_id", "_lon", "_lat", match.all_codes().alias("codes")).collect()}
+    for r in match.attach_candidates(found, alone).select("poi_id", "_lon", "_lat", match.all_codes().alias("codes")).collect():
+        inside = [k for k, (x0, x1, y0, y1) in large.items() if r._lon is not None and x0 < r._lon < x1 and y0 < r._lat < y1]
+        assert (got[r.poi_id, r._lon, r._lat] or []) == sorted([*(r.codes or []), *inside])
+
+
 def test_center_mode_matches_are_a_subset(spark, small):
     loss = cells.center_mode_loss(spark, small)
     # every row the centre rule matches to some grid is matched by full containment too
