@@ -1,15 +1,12 @@
-"""Chaining of boundary edges into rings and outline text, the per-group helper of the outline job.
+"""Ordered rings and outline text, the per-group helpers of the outline job.
 
-Spark finds each district's boundary edges (edges no other grid of the
-district shares); this module turns one district's edges into closed rings
-and a MULTIPOLYGON text.  Endpoints closer than the tolerance are joined,
-because neighbouring grids' shared corners differ by a few millionths of a
-degree.
+Spark finds the boundary of each district and which segments form a ring; this
+module puts the segments of one ring in order, and lists the rings of one
+district in a MULTIPOLYGON text, holes with the smallest outer ring around them.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import pandas as pd
@@ -25,44 +22,17 @@ def _num(v: float) -> str:
     return "0" if s in ("-0", "") else s
 
 
-def _rings(edges: pd.DataFrame, tol: float) -> list[list[tuple[float, float]]]:
-    """Chain directed boundary edges into closed rings, joining endpoints closer than ``tol``."""
-    def key(x, y):
-        return (math.floor(x / tol), math.floor(y / tol))
-    starts: dict = {}
-    pts = list(zip(edges.x1, edges.y1, edges.x2, edges.y2))
-    for k, (x1, y1, _, _) in enumerate(pts):
-        starts.setdefault(key(x1, y1), []).append(k)
-    used = [False] * len(pts)
-
-    def follow(x, y):
-        kx, ky = key(x, y)
-        best = None
-        for dx in (-1, 0, 1):
-            for dy in (-1, 0, 1):
-                for k in starts.get((kx + dx, ky + dy), ()):
-                    if not used[k]:
-                        d = max(abs(pts[k][0] - x), abs(pts[k][1] - y))
-                        if d <= tol and (best is None or d < best[0]):
-                            best = (d, k)
-        return None if best is None else best[1]
-
-    rings = []
-    for k0 in range(len(pts)):
-        if used[k0]:
-            continue
-        used[k0] = True
-        ring = [(pts[k0][0], pts[k0][1])]
-        x, y = pts[k0][2], pts[k0][3]
-        while True:
-            ring.append((x, y))
-            k = follow(x, y)
-            if k is None:
-                break
-            used[k] = True
-            x, y = pts[k][2], pts[k][3]
-        rings.append(ring)
-    return rings
+def ordered_ring(segments: pd.DataFrame) -> pd.DataFrame:
+    """The corners of one ring in order, from segments that name the ``next`` one."""
+    at = {name: i for i, name in enumerate(segments.segment)}
+    follows = [at.get(name) for name in segments.next]
+    order, seen, i = [], set(), at[segments.segment.min()]
+    while i is not None and i not in seen:
+        order.append(i)
+        seen.add(i)
+        i = follows[i]
+    return pd.DataFrame({"district_code": [segments.district_code.iloc[0]],
+                         "x": [segments.x1.to_numpy()[order]], "y": [segments.y1.to_numpy()[order]]})
 
 
 def _ring_area(ring) -> float:
@@ -84,18 +54,15 @@ def _ring_text(ring) -> str:
     return "(" + ", ".join(f"{_num(x)} {_num(y)}" for x, y in ring + [ring[0]]) + ")"
 
 
-def outline_builder(tol: float):
-    """A function from one district's boundary edges to its outline row."""
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        rings = _rings(pdf, tol)
-        perimeter = float(((pdf.x2 - pdf.x1) ** 2 + (pdf.y2 - pdf.y1) ** 2).pow(0.5).sum())
-        shells = sorted((r for r in rings if _ring_area(r) > 0), key=_ring_area)
-        polygons = {id(r): [r] for r in shells}
-        for hole in (r for r in rings if _ring_area(r) <= 0):
-            owner = next((r for r in shells if _point_in_ring(hole[0], r)), None)
-            if owner is not None:
-                polygons[id(owner)].append(hole)
-        text = ", ".join("(" + ", ".join(_ring_text(r) for r in parts) + ")" for parts in polygons.values())
-        return pd.DataFrame({"district_code": [pdf.district_code.iloc[0]], "n_rings": [len(rings)],
-                             "perimeter": [perimeter], "outline": [f"MULTIPOLYGON ({text})"]})
-    return build
+def outline(found: pd.DataFrame) -> pd.DataFrame:
+    """One district's outline text from its ordered rings."""
+    rings = [list(zip(x.tolist(), y.tolist(), strict=True)) for x, y in zip(found.x, found.y, strict=True)]
+    shells = sorted((r for r in rings if _ring_area(r) > 0), key=_ring_area)
+    polygons = {id(r): [r] for r in shells}
+    for hole in (r for r in rings if _ring_area(r) <= 0):
+        owner = next((r for r in shells if _point_in_ring(hole[0], r)), None)
+        if owner is not None:
+            polygons[id(owner)].append(hole)
+    text = ", ".join("(" + ", ".join(_ring_text(r) for r in parts) + ")" for parts in polygons.values())
+    return pd.DataFrame({"district_code": [found.district_code.iloc[0]], "n_rings": [len(rings)],
+                         "outline": [f"MULTIPOLYGON ({text})"]})

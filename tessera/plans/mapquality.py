@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import geohash as gh
-from tessera.functions import geometry as geo
-from tessera.operators import clip, match, prepare, rings
+from tessera.operators import clip, prepare, rings, union
 from tessera.operators import index as idx
 from tessera.sources import tables
+from tessera.storage import ensure_checkpoint_dir
 
 MIN_OVERLAP_AREA = 1e-7
 EDGE_TOLERANCE = 1e-5
-# Outward offset of a probe point beyond an unshared edge, and the spacing of
-# the points that test whether a gap is enclosed by grids, in degrees.
-PROBE_OFFSET = 1e-4
-ENCLOSURE_STEP = 0.001
-ENCLOSURE_STEPS = 8
 
 _FIELDS = ["grid_code", "district_code", "x0", "y0", "x1", "y1", "x2", "y2", "x3", "y3",
            "minx", "maxx", "miny", "maxy"]
@@ -36,27 +31,47 @@ def typed_polygons(spark: SparkSession, base: str) -> DataFrame:
     return idx.with_bbox(prepare.polygons_from_typed(tables.grid_shapes(spark, base))).where(F.col("corners_valid"))
 
 
-def grid_pairs(polys: DataFrame, pad: float = 0.0, bits: int | None = None) -> DataFrame:
-    """Pairs of valid grids (``a_*``, ``b_*`` columns, a < b) whose boxes, grown by ``pad``, meet."""
-    if bits is None:
-        probe = idx.build_index(polys)
-        bits = probe.bits
-        probe.cells.unpersist()
-    grown = polys.select(*_FIELDS).withColumns({
-        "_ix0": gh.lon_index(F.col("minx") - pad, bits), "_ix1": gh.lon_index(F.col("maxx") + pad, bits),
-        "_iy0": gh.lat_index(F.col("miny") - pad, bits), "_iy1": gh.lat_index(F.col("maxy") + pad, bits)})
-    flat = grown.withColumn("_ix", F.explode(F.sequence("_ix0", "_ix1"))) \
-                .withColumn("_iy", F.explode(F.sequence("_iy0", "_iy1")))
-    flat = flat.select(*_FIELDS, gh.interleave(F.col("_ix"), F.col("_iy"), bits).alias("_cell"))
-    a = flat.select(*[F.col(c).alias(f"a_{c}") for c in _FIELDS], "_cell")
-    b = flat.select(*[F.col(c).alias(f"b_{c}") for c in _FIELDS], F.col("_cell").alias("_bcell"))
-    joined = a.join(b, (F.col("_cell") == F.col("_bcell")) & (F.col("a_grid_code") < F.col("b_grid_code")))
-    lo_x = F.greatest("a_minx", "b_minx") - pad
-    lo_y = F.greatest("a_miny", "b_miny") - pad
-    meet = (lo_x <= F.least("a_maxx", "b_maxx") + pad) & (lo_y <= F.least("a_maxy", "b_maxy") + pad)
-    staged = joined.where(meet).withColumns({"_rx": lo_x, "_ry": lo_y})
-    keyed = gh.with_cell_key(staged, "_rx", "_ry", bits, "_ref")
-    return keyed.where(F.col("_ref") == F.col("_cell")).drop("_cell", "_bcell", "_rx", "_ry", "_ref")
+def grid_pairs(polys: DataFrame, pad: float = 0.0) -> DataFrame:
+    """Pairs of valid grids (``a_*``, ``b_*`` columns, a < b) whose boxes, grown by ``pad``, meet.
+
+    Grids too large for the usual cells meet all others in the coarser cells they are indexed under.
+    """
+    probe = idx.build_index(polys)
+    probe.cells.unpersist()
+    sizes = [probe.bits, *sorted((c.bits for c in probe.coarser), reverse=True)]
+
+    def ranges(bits: int) -> dict[str, F.Column]:
+        return {"_ix0": gh.lon_index(F.col("minx") - pad, bits), "_ix1": gh.lon_index(F.col("maxx") + pad, bits),
+                "_iy0": gh.lat_index(F.col("miny") - pad, bits), "_iy1": gh.lat_index(F.col("maxy") + pad, bits)}
+
+    def touched(bits: int) -> F.Column:
+        r = ranges(bits)
+        return (r["_ix1"] - r["_ix0"] + 1) * (r["_iy1"] - r["_iy0"] + 1)
+
+    own = F.lit(probe.bits) if len(sizes) == 1 else F.coalesce(*[F.when(touched(bits) <= most, F.lit(bits)) for bits, most in zip(
+        sizes, [2 * idx.MAX_ENTRIES_PER_GRID] + [2 * idx.COARSE_ENTRIES] * len(sizes), strict=False)], F.lit(sizes[-1]))
+    grids = polys.select(F.struct(*_FIELDS).alias("g"), *_FIELDS[-4:], own.alias("own"))
+    found = None
+    for bits in sizes:
+        flat = (grids.where(F.col("own") >= bits).withColumns(ranges(bits))
+                .withColumn("_ix", F.explode(F.sequence("_ix0", "_ix1"))).withColumn("_iy", F.explode(F.sequence("_iy0", "_iy1")))
+                .select("g", "own", gh.interleave(F.col("_ix"), F.col("_iy"), bits).alias("_cell")))
+        one = flat.where(F.col("own") == bits).select(F.col("g").alias("p"), "_cell")
+        other = flat.select(F.col("g").alias("q"), F.col("own").alias("_own"), "_cell")
+        in_order = F.col("p.grid_code") < F.col("q.grid_code")
+        once = in_order | ((F.col("_own") > bits) & (F.col("p.grid_code") > F.col("q.grid_code")))
+        joined = one.join(other, "_cell").where(once).select(
+            "_cell", F.when(in_order, F.col("p")).otherwise(F.col("q")).alias("a"),
+            F.when(in_order, F.col("q")).otherwise(F.col("p")).alias("b"))
+        joined = joined.select("_cell", *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in _FIELDS])
+        lo_x = F.greatest("a_minx", "b_minx") - pad
+        lo_y = F.greatest("a_miny", "b_miny") - pad
+        meet = (lo_x <= F.least("a_maxx", "b_maxx") + pad) & (lo_y <= F.least("a_maxy", "b_maxy") + pad)
+        staged = joined.where(meet).withColumns({"_rx": lo_x, "_ry": lo_y})
+        keyed = gh.with_cell_key(staged, "_rx", "_ry", bits, "_ref")
+        pairs = keyed.where(F.col("_ref") == F.col("_cell")).drop("_cell", "_rx", "_ry", "_ref")
+        found = pairs if found is None else found.union(pairs)
+    return found
 
 
 def _corners(prefix: str):
@@ -108,92 +123,52 @@ def grid_adjacency(spark: SparkSession, base: str, tol: float = EDGE_TOLERANCE)
                         F.col("_shared.gap").alias("gap"))
 
 
-def grid_edges(polys: DataFrame) -> DataFrame:
-    """Each valid grid's four edges, counter-clockwise: grid_code, district_code, edge, x1, y1, x2, y2."""
-    ccw = geo.signed_area(prepare.corner_columns()) >= 0
-    edges = []
-    for i in range(4):
-        j = (i + 1) % 4
-        start = [F.when(ccw, F.col(f"x{i}")).otherwise(F.col(f"x{j}")),
-                 F.when(ccw, F.col(f"y{i}")).otherwise(F.col(f"y{j}"))]
-        end = [F.when(ccw, F.col(f"x{j}")).otherwise(F.col(f"x{i}")),
-               F.when(ccw, F.col(f"y{j}")).otherwise(F.col(f"y{i}"))]
-        edges.append(F.struct(F.lit(i).alias("edge"), start[0].alias("x1"), start[1].alias("y1"),
-                              end[0].alias("x2"), end[1].alias("y2")))
-    return polys.select("grid_code", "district_code", F.inline(F.array(*edges)))
-
-
-def unshared_edges(polys: DataFrame, same_district: bool, tol: float = EDGE_TOLERANCE) -> DataFrame:
-    """Edges of valid grids that no neighbouring grid shares (within the district when asked)."""
-    pairs = shared_edges(grid_pairs(polys, pad=tol), tol).where(F.col("_shared").isNotNull())
-    if same_district:
-        pairs = pairs.where(F.col("a_district_code") == F.col("b_district_code"))
-    used = pairs.select(F.col("a_grid_code").alias("grid_code"), F.col("_shared.edge_a").alias("edge")).unionByName(
-        pairs.select(F.col("b_grid_code").alias("grid_code"), F.col("_shared.edge_b").alias("edge")))
-    return grid_edges(polys).join(used, ["grid_code", "edge"], "left_anti")
+def union_boundary(polys: DataFrame, by: str | None = None, tol: float = EDGE_TOLERANCE) -> DataFrame:
+    """The boundary of the union of all grids, or of those alike in ``by``, as segments that name their ring."""
+    ensure_checkpoint_dir(polys.sparkSession)
+    grids = union.counter_clockwise(polys).checkpoint()  # read several times below
+    pairs = grid_pairs(grids, pad=tol)
+    if by:
+        pairs = pairs.where(F.col(f"a_{by}").eqNullSafe(F.col(f"b_{by}")))
+    return union.with_rings(union.boundary(grids, pairs, tol), by, tol)
 
 
-OUTLINE_SCHEMA = T.StructType([
-    T.StructField("district_code", T.IntegerType()), T.StructField("n_rings", T.IntegerType()),
-    T.StructField("perimeter", T.DoubleType()), T.StructField("outline", T.StringType()),
-])
+OUTLINE_SCHEMA = "district_code int, n_rings int, outline string"
 
 
 def district_outline(spark: SparkSession, base: str, tol: float = EDGE_TOLERANCE) -> DataFrame:
     """One outline per district, the boundary of the union of its grids.
 
-    Edges shared by two grids of the same district are interior; the rest are
-    chained into rings.  Counter-clockwise rings are outer boundaries,
-    clockwise ones enclose holes; all are listed in one MULTIPOLYGON text.
-    The rings of a district are built in one task from its boundary edges,
-    whose number grows with the district's perimeter, not its area.
+    Overlapping and repeated grids count once in ``area``.  Each ring is put in
+    order in a task of its own; counter-clockwise rings are outer boundaries,
+    clockwise ones enclose holes, and all are listed in one MULTIPOLYGON text.
     """
     polys = typed_polygons(spark, base)
-    boundary = unshared_edges(polys, same_district=True, tol=tol)
-    outlines = boundary.groupBy("district_code").applyInPandas(rings.outline_builder(tol), OUTLINE_SCHEMA)
-    stats = polys.groupBy("district_code").agg(
-        F.count("*").cast("bigint").alias("n_grids"),
-        F.sum(F.abs(geo.signed_area(prepare.corner_columns()))).alias("area"))
-    return stats.join(outlines, "district_code", "left").select(
+    segments = union_boundary(polys, "district_code", tol)
+    ring = segments.groupBy("district_code", "ring").agg(
+        union.ring_area().alias("area"), F.sum(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))).alias("length"))
+    ordered = segments.groupBy("district_code", "ring").applyInPandas(
+        rings.ordered_ring, "district_code int, x array<double>, y array<double>")
+    outlines = ordered.groupBy("district_code").applyInPandas(rings.outline, OUTLINE_SCHEMA)
+    stats = ring.groupBy("district_code").agg(F.sum("area").alias("area"), F.sum("length").alias("perimeter"))
+    counts = polys.groupBy("district_code").agg(F.count("*").alias("n_grids"))
+    return counts.join(stats, "district_code", "left").join(outlines, "district_code", "left").select(
         "district_code", "n_grids", "area", "n_rings", "perimeter", "outline")
 
 
 def map_holes(spark: SparkSession, base: str, tol: float = EDGE_TOLERANCE) -> DataFrame:
-    """Gaps in the map: places just outside unshared grid edges that no grid covers but grids enclose.
+    """Gaps in the map, one row for each: places of any size that no grid covers but grids enclose.
 
-    For every edge that no neighbour shares, a probe point is placed just
-    outside its middle.  A probe inside some grid is not a gap.  A probe is
-    enclosed when, walking from it in each of the four axis directions, a grid
-    is reached within ``ENCLOSURE_STEPS`` steps; probes at the map's outer rim
-    are not.  Enclosed probes are grouped by 6-character cell into holes.
+    A gap is a clockwise ring of the boundary of all grids.  Each comes with its
+    area, the middle of its corners, that point's 6-character cell and the grids
+    around it.  Gaps no wider than about ``tol`` are left out: neighbouring
+    grids' corners differ that much.
     """
-    polys = typed_polygons(spark, base)
-    edges = unshared_edges(polys, same_district=False, tol=tol)
-    length = F.sqrt((F.col("x2") - F.col("x1")) ** 2 + (F.col("y2") - F.col("y1")) ** 2)
-    # For a counter-clockwise ring the outward normal of edge (dx, dy) is (dy, -dx).
-    probes = edges.where(length > 0).select(
-        "grid_code", "edge",
-        ((F.col("x1") + F.col("x2")) / 2 + (F.col("y2") - F.col("y1")) / length * PROBE_OFFSET).alias("px"),
-        ((F.col("y1") + F.col("y2")) / 2 - (F.col("x2") - F.col("x1")) / length * PROBE_OFFSET).alias("py"))
-    index = idx.build_index(polys)
-    steps = [F.struct(F.lit(0).alias("dir"), F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"))]
-    for d, (ux, uy) in enumerate(((1, 0), (-1, 0), (0, 1), (0, -1)), start=1):
-        for k in range(1, ENCLOSURE_STEPS + 1):
-            steps.append(F.struct(F.lit(d).alias("dir"), F.lit(ux * k * ENCLOSURE_STEP).alias("dx"),
-                                  F.lit(uy * k * ENCLOSURE_STEP).alias("dy")))
-    # A probe is named by its grid and edge, which stays the same if a task is recomputed.
-    samples = probes.select("grid_code", "edge", "px", "py", F.inline(F.array(*steps)))
-    samples = samples.withColumns({"_lon": F.col("px") + F.col("dx"), "_lat": F.col("py") + F.col("dy")})
-    hit = match.attach_candidates(samples, index)
-    lon, lat = F.col("_lon"), F.col("_lat")
-    inside = F.coalesce(F.exists(F.col(match.CANDS), lambda g: match.entry_contains(g, lon, lat)), F.lit(False))
-    flags = hit.select("grid_code", "edge", "px", "py", "dir", inside.alias("inside"))
-    per_probe = flags.groupBy("grid_code", "edge", "px", "py").agg(
-        F.max(F.when(F.col("dir") == 0, F.col("inside"))).alias("covered"),
-        *[F.max(F.when(F.col("dir") == d, F.col("inside"))).alias(f"d{d}") for d in range(1, 5)])
-    gaps = per_probe.where(~F.col("covered") & F.col("d1") & F.col("d2") & F.col("d3") & F.col("d4"))
-    keyed = gh.with_geohash(gaps, "px", "py", 30, "geohash")
-    return keyed.groupBy("geohash").agg(
-        F.count("*").cast("bigint").alias("n_edges"),
-        F.sort_array(F.collect_set("grid_code")).alias("grid_codes"),
-        F.avg("px").alias("lon"), F.avg("py").alias("lat"))
+    segments = union_boundary(typed_polygons(spark, base), None, tol)
+    length = F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    gaps = segments.groupBy("ring").agg(
+        F.count("*").alias("n_edges"), union.ring_area().alias("signed"), F.sum(length).alias("length"),
+        F.sort_array(F.collect_set(F.substring_index("grid_code", union.SHAPE, 1))).alias("grid_codes"),
+        F.avg("x1").alias("lon"), F.avg("y1").alias("lat")).where(F.col("signed") < -tol * F.col("length"))
+    return gh.with_geohash(gaps, "lon", "lat", 30, "geohash").select(
+        "geohash", "n_edges", "grid_codes", (-F.col("signed")).alias("area"), "lon", "lat")

@@ -3,6 +3,8 @@
 import itertools
 import math
 import os
+import random
+import uuid
 
 import pytest
 
@@ -91,40 +93,61 @@ def test_grid_adjacency_against_all_pairs(spark, small):
     assert got == want
 
 
+SIZE, LEFT, BOTTOM = 0.002, 121.0, 31.0
+
+
 @pytest.fixture()
-def ring_map(spark, scratch):
-    """A made-up map: a 3 x 3 block of 0.002-degree squares with the middle one missing."""
-    size, x0, y0 = 0.002, 121.0, 31.0
-    rows = []
-    for i, j in itertools.product(range(3), range(3)):
-        if (i, j) == (1, 1):
-            continue
-        x, y = x0 + i * size, y0 + j * size
-
-        def pt(px, py):
-            return {"lat": py, "lon": px}
-        rows.append((f"G{i}{j}", pt(x, y + size), pt(x, y), pt(x + size, y), pt(x + size, y + size),
-                     pt(x + size / 2, y + size / 2), 7))
-    base = os.path.join(scratch, "ring_map")
-    spark.createDataFrame(rows, tables.GRID_SHAPES).write.parquet(os.path.join(base, "grid_shapes.parquet"))
-    return base
-
-
-def test_map_holes_finds_the_missing_middle(spark, ring_map):
-    holes = mapquality.map_holes(spark, ring_map).collect()
-    assert len(holes) >= 1
-    assert sum(h.n_edges for h in holes) == 4
-    lon = sum(h.lon * h.n_edges for h in holes) / 4
-    lat = sum(h.lat * h.n_edges for h in holes) / 4
-    assert lon == pytest.approx(121.003, abs=1e-9) and lat == pytest.approx(31.003, abs=1e-9)
-
-
-def test_district_outline_has_shell_and_hole(spark, ring_map):
-    row = mapquality.district_outline(spark, ring_map).first()
-    assert row.n_grids == 8 and row.n_rings == 2
-    assert row.area == pytest.approx(8 * 0.002 ** 2)
-    assert row.perimeter == pytest.approx(4 * 0.006 + 4 * 0.002)
-    assert row.outline.startswith("MULTIPOLYGON (((")
+def drawn(spark, scratch):
+    """A function that stores a made-up map of boxes ``(x0, y0, x1, y1, district)``, in units of 0.002 degrees."""
+    def store(boxes, noise=0.0, turned=False):
+        draw = random.Random(5)
+        rows = []
+        for k, (x0, y0, x1, y1, district) in enumerate(boxes):
+            def pt(x, y):
+                return (BOTTOM + y * SIZE + draw.uniform(-noise, noise), LEFT + x * SIZE + draw.uniform(-noise, noise))
+            corners = [pt(x0, y1), pt(x0, y0), pt(x1, y0), pt(x1, y1)]
+            rows.append((f"G{k:04}", *(reversed(corners) if turned and k % 3 == 0 else corners), None, district))
+        base = os.path.join(scratch, uuid.uuid4().hex)
+        spark.createDataFrame(rows, tables.GRID_SHAPES).write.parquet(os.path.join(base, "grid_shapes.parquet"))
+        return base
+    return store
+
+
+def lattice(n, missing, district=7):
+    return [(i, j, i + 1, j + 1, district) for i, j in itertools.product(range(n), range(n)) if not missing(i, j)]
+
+
+def test_each_hole_is_one_row(spark, drawn):
+    """Gaps of 1 x 1, 3 x 3 and 10 x 10 squares, two that touch in a corner, and one that half squares leave."""
+    gaps = {(1, 1, 2, 2), (3, 3, 6, 6), (7, 7, 17, 17), (2, 10, 3, 11), (3, 11, 4, 12), (10, 2, 11, 3)}
+    def missing(i, j):
+        return any(x0 <= i < x1 and y0 <= j < y1 for x0, y0, x1, y1 in gaps)
+    half = [(10, 2, 11, 2.5, 7), (18.5, 18.5, 19.5, 19.5, 8)]
+    base = drawn(lattice(20, missing) + half, noise=2e-6, turned=True)
+    found = sorted((round(h.area / SIZE**2, 1), round((h.lon - LEFT) / SIZE, 1)) for h in mapquality.map_holes(spark, base).collect())
+    assert found == sorted([(1, 1.5), (9, 4.5), (100, 12), (1, 2.5), (1, 3.5), (0.5, 10.5)])
+
+
+def test_outline_is_a_union(spark, drawn):
+    """Overlapping, repeated and half-height squares around a missing middle, and a district of two parts."""
+    ring = lattice(3, lambda i, j: (i, j) in ((1, 1), (2, 2)))
+    ring += [(2, 2, 3, 2.5, 7), (2, 2.5, 3, 3, 7), (0, 0, 1, 1, 7), (0.5, 0.5, 1.5, 1, 7), (0, 0, 3, 1, 7)]
+    base = drawn([*ring, (3, 0, 4, 1, 9), (5, 0, 6, 1, 9), (5.5, 0.5, 7, 2, 9)])
+    one, two = sorted(mapquality.district_outline(spark, base).collect(), key=lambda r: r.district_code)
+    assert (one.n_grids, one.n_rings, two.n_grids, two.n_rings) == (12, 2, 3, 2)
+    assert one.area == pytest.approx(8 * SIZE**2, rel=1e-5) and two.area == pytest.approx((1 + 1 + 2.25 - 0.25) * SIZE**2, rel=1e-5)
+    assert one.perimeter == pytest.approx(16 * SIZE) and two.perimeter == pytest.approx((4 + 4 + 6 - 2) * SIZE)
+    assert one.outline.startswith("MULTIPOLYGON (((") and one.outline.count("), (") == 1
+    assert two.outline.count(")), ((") == 1
+
+
+def test_pairs_of_grids_of_all_sizes(spark, drawn):
+    boxes = [*lattice(3, lambda i, j: False), (-20_000, -9_000, 20_000, 9_000, 1), (0.5, 0.5, 200, 0.6, 1)]
+    polys = mapquality.typed_polygons(spark, drawn(boxes))
+    found = sorted((r.a_grid_code, r.b_grid_code) for r in mapquality.grid_pairs(polys).collect())
+    def meet(a, b):
+        return max(a[0], b[0]) <= min(a[2], b[2]) and max(a[1], b[1]) <= min(a[3], b[3])
+    assert found == [(f"G{i:04}", f"G{j:04}") for i, j in itertools.combinations(range(len(boxes)), 2) if meet(boxes[i], boxes[j])]
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
