@@ -1,9 +1,9 @@
-"""Exact intersection area of two simple quadrilaterals (either winding, concave allowed).
+"""Exact intersection areas of simple quadrilaterals (either winding, concave allowed), whole arrays at a time.
 
 Each quadrilateral is split along an interior diagonal into two triangles;
 the intersection area is the sum over the four triangle pairs of the area of
-their convex intersection, found by Sutherland-Hodgman clipping.  This is the
-per-row helper behind the overlap job; Spark finds the candidate pairs.
+their convex intersection, found by clipping one triangle at each side of the
+other.  This is the helper behind the overlap job; Spark finds the candidate pairs.
 """
 
 from __future__ import annotations
@@ -19,68 +19,54 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _cross(o, a, b) -> float:
-    return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-
-def _area(poly) -> float:
-    n = len(poly)
-    if n < 3:
-        return 0.0
-    x0, y0 = poly[0]
-    total = 0.0
-    for i in range(1, n - 1):
-        total += (poly[i][0] - x0) * (poly[i + 1][1] - y0) - (poly[i + 1][0] - x0) * (poly[i][1] - y0)
-    return total / 2.0
-
-
-def _ccw(tri):
-    return tri if _area(tri) >= 0 else [tri[0], tri[2], tri[1]]
-
-
-def triangles(quad):
-    """Two triangles covering a simple quadrilateral ``quad`` (four (x, y) corners)."""
-    p0, p1, p2, p3 = quad
-    if _cross(p0, p2, p1) * _cross(p0, p2, p3) < 0:
-        return [_ccw([p0, p1, p2]), _ccw([p0, p2, p3])]
-    return [_ccw([p1, p2, p3]), _ccw([p1, p3, p0])]
-
-
-def _clip(subject, clipper):
-    """Part of convex polygon ``subject`` inside convex counter-clockwise polygon ``clipper``."""
-    out = list(subject)
-    n = len(clipper)
-    for i in range(n):
-        a, b = clipper[i], clipper[(i + 1) % n]
-        if not out:
-            break
-        inp, out = out, []
-        for j in range(len(inp)):
-            p, q = inp[j], inp[(j + 1) % len(inp)]
-            sp, sq = _cross(a, b, p), _cross(a, b, q)
-            if sp >= 0:
-                out.append(p)
-            if (sp >= 0) != (sq >= 0):
-                t = sp / (sp - sq)
-                out.append((p[0] + t * (q[0] - p[0]), p[1] + t * (q[1] - p[1])))
-    return out
-
-
-def overlap_area(quad_a, quad_b) -> float:
-    """Area of the shared region of two simple quadrilaterals."""
-    total = 0.0
-    for ta in triangles(quad_a):
-        for tb in triangles(quad_b):
-            total += abs(_area(_clip(ta, tb)))
+def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a[..., 0] * b[..., 1] - a[..., 1] * b[..., 0]
+
+
+def _signed_areas(polygons: np.ndarray) -> np.ndarray:
+    spokes = polygons - polygons[:, :1]
+    return _cross(spokes[:, 1:-1], spokes[:, 2:]).sum(axis=1) / 2
+
+
+def triangles(quads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of counter-clockwise triangles that together cover the (n, 4, 2) ``quads``."""
+    axis = quads[:, 2] - quads[:, 0]
+    outside = _cross(axis, quads[:, 1] - quads[:, 0]) * _cross(axis, quads[:, 3] - quads[:, 0]) >= 0
+    quads = np.where(outside[:, None, None], np.roll(quads, -1, axis=1), quads)
+    halves = []
+    for corners in ([0, 1, 2], [0, 2, 3]):
+        half = quads[:, corners]
+        halves.append(np.where((_signed_areas(half) < 0)[:, None, None], half[:, ::-1], half))
+    return tuple(halves)
+
+
+def _cut(polygons: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The part of each convex polygon left of the line from ``start`` to ``end``; unused places repeat its first corner."""
+    side = _cross((end - start)[:, None], polygons - start[:, None])
+    following, after = np.roll(polygons, -1, axis=1), np.roll(side, -1, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        crossing = polygons + (side / (side - after))[..., None] * (following - polygons)
+    found = np.stack([polygons, crossing], axis=2).reshape(len(polygons), -1, 2)
+    kept = np.stack([side >= 0, (side >= 0) != (after >= 0)], axis=2).reshape(len(polygons), -1)
+    order = np.argsort(~kept, axis=1, kind="stable")[:, : polygons.shape[1] + 1]
+    out = np.take_along_axis(found, order[..., None], axis=1)
+    out = np.where(np.take_along_axis(kept, order, axis=1)[..., None], out, out[:, :1])
+    return np.where(kept.any(axis=1)[:, None, None], out, 0.0)
+
+
+def overlap_areas(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Area of the region each quadrilateral of ``a`` shares with its partner in ``b``; both are (n, 4, 2) arrays."""
+    total = np.zeros(len(a))
+    for one in triangles(a):
+        for other in triangles(b):
+            shared = one
+            for i in range(3):
+                shared = _cut(shared, other[:, i], other[:, (i + 1) % 3])
+            total += np.abs(_signed_areas(shared))
     return total
 
 
 def overlap_area_series(*cols: pd.Series) -> pd.Series:
-    """Vectorised entry point: 16 coordinate series (a's x0, y0 .. y3, then b's)."""
-    data = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-    out = np.empty(len(data))
-    for k, row in enumerate(data):
-        a = [(row[2 * i], row[2 * i + 1]) for i in range(4)]
-        b = [(row[8 + 2 * i], row[8 + 2 * i + 1]) for i in range(4)]
-        out[k] = overlap_area(a, b)
-    return pd.Series(out)
+    """``overlap_areas`` of 16 coordinate series (a's x0, y0 .. y3, then b's)."""
+    data = np.column_stack([c.to_numpy(dtype=float) for c in cols]).reshape(-1, 2, 4, 2)
+    return pd.Series(overlap_areas(data[:, 0], data[:, 1]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import compare
 from tessera.operators import index as idx
-from tessera.operators import match, prepare, snapshots
+from tessera.operators import match, prepare, ranged, snapshots
 from tessera.operators.sinks import write_csv_report
 from tessera.plans import approx, assignment, cells, io, reports, stores, upsert
 from tessera.plans.common import raw_grid_index
@@ -239,11 +239,32 @@ def test_stopped_merge_leaves_table_as_before(spark, odd, scratch):
     poi = tables.poi_info(spark, odd)
     upsert.merge_batch(poi, root, None)
     before = compare.spark_rows(upsert.read_target(spark, root, with_grid=False))
-    # a merge that died before committing leaves a folder without its _SUCCESS marker
-    os.makedirs(snapshots.snapshot_path(root, snapshots.next_version(spark, root)))
+    # a merge that died before committing leaves rows, and a commit without its _SUCCESS marker
+    poi.limit(3).write.parquet(os.path.join(root, "rows", "unfinished", "part=0"))
+    commits = ranged.commits(root)
+    os.makedirs(snapshots.snapshot_path(commits, snapshots.next_version(spark, commits)))
     assert compare.spark_rows(upsert.read_target(spark, root, with_grid=False)) == before
 
 
+def test_small_batches_rewrite_only_their_ranges(spark, small, scratch):
+    root = os.path.join(scratch, "target")
+    poi = tables.poi_info(spark, small)
+    ids = sorted({r.poi_id for r in poi.select("poi_id").collect()})
+    width = (ids[-1] - ids[0]) // 6 + 1
+    upsert.merge_batch(poi, root, width=width)
+    before = ranged.layout(spark, root)
+    newer = poi.where(F.col("poi_id") == ids[5]).limit(1).withColumn("update_time", F.lit("2030-01-01").cast("timestamp"))
+    upsert.merge_batch(newer.withColumn("name", F.lit("renamed")), root, width=width)
+    after = ranged.layout(spark, root)
+    assert len(before) >= 6 and [k for k in after if after[k] != before.get(k)] == [ids[5] // width]
+    found = upsert.read_target(spark, root, with_grid=False)
+    assert found.count() == len(ids) and found.where("name = 'renamed'").count() == 1
+    version = upsert.merge_batch(poi.limit(0), root, width=width)
+    assert ranged.layout(spark, root) == after and version == 1
+    with pytest.raises(ValueError):
+        upsert.merge_batch(poi, root, width=width + 1)
+
+
 def test_streams_survive_restart(spark, small, scratch):
     poi = tables.poi_info(spark, small)
     landing = os.path.join(scratch, "landing")

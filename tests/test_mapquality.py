@@ -6,6 +6,7 @@ import os
 import random
 import uuid
 
+import numpy as np
 import pytest
 
 import compare
@@ -14,6 +15,10 @@ from tessera.plans import mapquality, neighbours
 from tessera.sources import tables
 
 
+def _overlap(a, b):
+    return clip.overlap_areas(np.array([a]), np.array([b]))[0]
+
+
 def _raster_overlap(a, b, n=400):
     """Overlap area by counting the centres of an n x n raster over the boxes' intersection."""
     def inside(pt, quad):
@@ -40,13 +45,13 @@ SQUARE = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
     (SQUARE, [(1.0, 0.0), (2.0, 0.0), (2.0, 1.0), (1.0, 1.0)], 0.0),
 ])
 def test_overlap_area_exact_cases(a, b, want):
-    assert clip.overlap_area(a, b) == pytest.approx(want, abs=1e-12)
+    assert _overlap(a, b) == pytest.approx(want, abs=1e-12)
 
 
 def test_overlap_area_concave_against_raster():
     arrow = [(0.0, 0.0), (2.0, 1.0), (0.0, 2.0), (1.0, 1.0)]
     box = [(0.5, 0.2), (1.8, 0.2), (1.8, 1.5), (0.5, 1.5)]
-    assert clip.overlap_area(arrow, box) == pytest.approx(_raster_overlap(arrow, box), rel=0.02)
+    assert _overlap(arrow, box) == pytest.approx(_raster_overlap(arrow, box), rel=0.02)
 
 
 def _typed_quads(spark, base):
@@ -63,7 +68,7 @@ def test_overlapping_grids_against_all_pairs(spark, small):
     quads = _typed_quads(spark, small)
     want = {}
     for (ca, qa), (cb, qb) in itertools.combinations(sorted(quads.items()), 2):
-        area = clip.overlap_area(qa, qb)
+        area = _overlap(qa, qb)
         if area >= mapquality.MIN_OVERLAP_AREA:
             want[(ca, cb)] = area
     got = {(r.grid_a, r.grid_b): r.overlap_area for r in mapquality.overlapping_grids(spark, small).collect()}
