@@ -1,13 +1,11 @@
 """Nearest-neighbour district filling for current stores that record no district.
 
-Exact k-nearest-neighbour search by widening square buckets.  At each level
-stores are bucketed in squares of side ``s``; a store's candidates are the
-training stores in the 3 x 3 buckets around it, which hold every training
-store within distance ``s``.  When the k-th nearest candidate lies within
-``s`` the answer is final; stores not settled move on to buckets four times
-wider.  The last level's buckets span the whole extent of the data, so every
-store is settled.  Each level's unsettled stores are checkpointed, which cuts
-the lineage between levels.
+Exact k-nearest-neighbour search down a tree of square cells, each with the number
+of training stores in it.  A search starts with the cell that holds them all and
+goes on, level by level, with its 16 parts.  The counts give a radius that is sure
+to hold k stores, and cells beyond it are left out, so a search keeps a few cells
+on every level however remote or crowded its place is.  It ends on the first level
+whose cells hold few stores each; only those are compared one by one.
 
 Many stores can share one spot.  Training stores at the same location are at
 the same distance from any query, and ties go to the smaller id, so only the
@@ -19,9 +17,7 @@ query location and the answer is joined back to the stores.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import prepare, versions
@@ -30,23 +26,12 @@ from tessera.sources import tables
 from tessera.storage import ensure_checkpoint_dir
 
 NEIGHBOURS = 5
-FIRST_BUCKET = 0.0005
-WIDEN = 4.0
-# Buckets are a hair wider than the radius they guarantee, so rounding in the
-# bucket index can never hide a neighbour.
-SAFETY = 1.0001
-
-
-def _offsets():
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-
-
-def _levels(extent: float) -> list[float]:
-    sizes = [FIRST_BUCKET]
-    while sizes[-1] < extent:
-        sizes.append(sizes[-1] * WIDEN)
-    return sizes
+# Each cell has 2 ** SPLIT_BITS parts along each axis, down to LEVELS levels; searches end where no cell holds more than FEW stores.
+SPLIT_BITS = 2
+LEVELS = 12
+FEW = 64
+# Levels of at most this many cells are sent to every task.
+SMALL_LEVEL = 4096
 
 
 def first_per_location(train: DataFrame, k: int) -> DataFrame:
@@ -55,12 +40,9 @@ def first_per_location(train: DataFrame, k: int) -> DataFrame:
     return train.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
-def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """The ``k`` nearest training rows of each query: ``poi_id``, ``label``, ``distance``, ``rank``.
-
-    ``queries`` has ``poi_id, qx, qy`` (unique ``poi_id``); ``train`` has
-    ``t_id, label, tx, ty``.  Ties in distance go to the smaller ``t_id``.
-    """
+def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Training rows that may be among the ``k`` nearest of each query, all of those included:
+    ``poi_id``, ``t_id``, ``label``, ``distance``; arguments as in :func:`nearest_labels`."""
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
     train = first_per_location(train, k)
@@ -69,38 +51,56 @@ def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) ->
     qb = queries.agg(F.min("qx").alias("x0"), F.max("qx").alias("x1"),
                      F.min("qy").alias("y0"), F.max("qy").alias("y1")).first()
     if bounds["x0"] is None or qb["x0"] is None:
-        return spark.createDataFrame([], "poi_id bigint, label int, distance double, rank int")
-    extent = max(max(bounds["x1"], qb["x1"]) - min(bounds["x0"], qb["x0"]),
-                 max(bounds["y1"], qb["y1"]) - min(bounds["y0"], qb["y0"])) * SAFETY + FIRST_BUCKET
-    sizes = _levels(extent)
-    remaining = queries
-    settled = []
-    for level, size in enumerate(sizes):
-        last = level == len(sizes) - 1
-        bucket = size * SAFETY
-        tb = train.select("t_id", "label", "tx", "ty", F.floor(F.col("tx") / bucket).alias("bx"),
-                          F.floor(F.col("ty") / bucket).alias("by"))
-        probes = remaining.select("poi_id", "qx", "qy", F.inline(_offsets())).select(
-            "poi_id", "qx", "qy", (F.floor(F.col("qx") / bucket) + F.col("dx")).alias("bx"),
-            (F.floor(F.col("qy") / bucket) + F.col("dy")).alias("by"))
-        pairs = probes.join(tb, ["bx", "by"])
-        dist = F.sqrt((F.col("qx") - F.col("tx")) * (F.col("qx") - F.col("tx"))
-                      + (F.col("qy") - F.col("ty")) * (F.col("qy") - F.col("ty")))
-        order = Window.partitionBy("poi_id").orderBy("distance", "t_id")
-        ranked = pairs.select("poi_id", "t_id", "label", dist.alias("distance")) \
-                      .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        ranked = ranked.checkpoint()
-        if last:
-            settled.append(ranked)
-            break
-        done = ranked.groupBy("poi_id").agg(F.count("*").alias("n"), F.max("distance").alias("far")) \
-                     .where((F.col("n") == k) & (F.col("far") <= size)).select("poi_id")
-        settled.append(ranked.join(done, "poi_id", "left_semi"))
-        remaining = remaining.join(done, "poi_id", "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-    out = reduce(DataFrame.unionByName, settled)
-    return out.select("poi_id", "label", "distance", "rank")
+        return spark.createDataFrame([], "poi_id bigint, t_id bigint, label int, distance double")
+    x0, y0 = min(bounds["x0"], qb["x0"]), min(bounds["y0"], qb["y0"])
+    extent = max(max(bounds["x1"], qb["x1"]) - x0, max(bounds["y1"], qb["y1"]) - y0, 1e-6) * 1.0001
+    finest = extent / (1 << (SPLIT_BITS * LEVELS))
+    placed = train.select("t_id", "label", "tx", "ty", F.floor((F.col("tx") - x0) / finest).alias("fx"),
+                          F.floor((F.col("ty") - y0) / finest).alias("fy"))
+
+    def cell(axis: str, level: int) -> Column:
+        return F.shiftright(F.col(axis), SPLIT_BITS * (LEVELS - level))
+
+    cells = placed.select(F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), cell("fx", level).alias("cx"), cell("fy", level).alias("cy"))
+        for level in range(1, LEVELS + 1)]))).groupBy("level", "cx", "cy").agg(F.count("*").alias("n")).checkpoint()
+    fullest = dict(cells.groupBy("level").agg(F.max("n")).collect())
+    last = next((level for level in range(1, LEVELS) if fullest[level] <= FEW), LEVELS)
+
+    search = queries.select("poi_id", "qx", "qy", F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"))
+    for level in range(1, last + 1):
+        size = extent / (1 << (SPLIT_BITS * level))
+        parts = cells.where(F.col("level") == level).select(
+            F.shiftright("cx", SPLIT_BITS).alias("px"), F.shiftright("cy", SPLIT_BITS).alias("py"),
+            F.col("cx").alias("kx"), F.col("cy").alias("ky"), "n")
+        if 1 << (2 * SPLIT_BITS * level) <= SMALL_LEVEL:
+            parts = F.broadcast(parts)
+        low_x, low_y = F.col("kx") * size + x0 - F.col("qx"), F.col("ky") * size + y0 - F.col("qy")
+        near = F.hypot(F.greatest(low_x, -low_x - size, F.lit(0.0)), F.greatest(low_y, -low_y - size, F.lit(0.0)))
+        far = F.hypot(F.greatest(-low_x, low_x + size), F.greatest(-low_y, low_y + size))
+        found = search.join(parts, (F.col("cx") == F.col("px")) & (F.col("cy") == F.col("py"))).select(
+            "poi_id", "qx", "qy", F.col("kx").alias("cx"), F.col("ky").alias("cy"), "n", near.alias("near"), far.alias("far"))
+        each = Window.partitionBy("poi_id")
+        found = found.withColumn("held", F.sum("n").over(each.orderBy("far")))
+        found = found.withColumn("radius", F.min(F.when(F.col("held") >= k, F.col("far"))).over(each))
+        # The finest cell's size covers what rounding does to cells and distances.
+        search = found.where(F.col("radius").isNull() | (F.col("near") <= F.col("radius") + finest)).select(
+            "poi_id", "qx", "qy", "cx", "cy")
+    stores = placed.select("t_id", "label", "tx", "ty", cell("fx", last).alias("cx"), cell("fy", last).alias("cy"))
+    dist = F.sqrt((F.col("qx") - F.col("tx")) * (F.col("qx") - F.col("tx"))
+                  + (F.col("qy") - F.col("ty")) * (F.col("qy") - F.col("ty")))
+    return search.join(stores, ["cx", "cy"]).select("poi_id", "t_id", "label", dist.alias("distance"))
+
+
+def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` nearest training rows of each query: ``poi_id``, ``label``, ``distance``, ``rank``.
+
+    ``queries`` has ``poi_id, qx, qy`` (unique ``poi_id``); ``train`` has
+    ``t_id, label, tx, ty``.  Ties in distance go to the smaller ``t_id``.
+    """
+    order = Window.partitionBy("poi_id").orderBy("distance", "t_id")
+    ranked = candidates(queries, train, k).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("poi_id", "label", "distance", "rank")
 
 
 def district_from_neighbours(spark: SparkSession, base: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -178,3 +178,19 @@ def test_nearest_labels_with_a_crowded_spot(spark):
     t = spark.createDataFrame(train, "t_id long, label int, tx double, ty double")
     got = {(r.poi_id, r.label, r.rank) for r in neighbours.nearest_labels(q, t, k).collect()}
     assert got == want
+
+
+def test_remote_places_keep_few_candidates(spark):
+    """Two crowded spots, places far from both and places among them: none is compared with a whole crowd."""
+    draw = np.random.default_rng(8)
+    crowd = np.concatenate([draw.normal((121, 31), 0.003, (3000, 2)), draw.normal((122, 31.5), 0.003, (3000, 2))])
+    remote = np.concatenate([draw.uniform((115, 25), (125, 35), (150, 2)), crowd[:150] + 1e-4])
+    train = spark.createDataFrame([(i, i % 9, float(x), float(y)) for i, (x, y) in enumerate(crowd)], "t_id long, label int, tx double, ty double")
+    queries = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(remote)], "poi_id long, qx double, qy double")
+    found = neighbours.nearest_labels(queries, train, 5)
+    got = {(r.poi_id, r["rank"]): (r.label, round(r.distance, 9)) for r in found.collect()}
+    for i, place in enumerate(remote):
+        distance = np.sqrt(((crowd - place) ** 2).sum(axis=1))
+        for rank, j in enumerate(np.lexsort((np.arange(len(crowd)), distance))[:5], 1):
+            assert got[i, rank] == (j % 9, round(distance[j], 9))
+    assert neighbours.candidates(queries, train, 5).count() < 60 * len(remote)
