@@ -6,7 +6,7 @@ up to one look-up table per feature; the strongest pairs of features get tables
 of their own.  A score is the sum of the looked-up values.
 
 Null and empty texts have all figures 0 and get a score like any other text.
-With labels of one kind only, every score is near that label.
+With labels of one kind only, every score is near that label; without any, it is 0.5.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ for _name, _bytes in {"lower": range(0x61, 0x7B), "upper": range(0x41, 0x5B), "d
                       "foreign": range(0x80, 0x100)}.items():
     KIND[list(_bytes)] = KINDS.index(_name)
 NOT_NEWLINE = np.arange(256) == 0x0A
+FIGURES = len(KINDS) + 6
 
 
 def _distinct_share(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,7 +78,7 @@ class AdditiveModel:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, bins: int = 32, cycles: int = 120, rate: float = 0.2,
                  pairs: int = 6):
-        self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
+        self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) if len(c) else c for c in x.T]
         codes, self.bins = self._codes(x), bins
         share = (y.sum() + 0.5) / (len(y) + 1.0)
         self.start = float(np.log(share / (1 - share)))
@@ -124,7 +125,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", per_l
 
     sample = labelled_texts(documents, labels, label, per_label)
     rows = append(sample, ["label"], F.col("text"), "x binary", figures).toPandas()
-    return AdditiveModel(np.stack([np.frombuffer(v) for v in rows["x"]]), rows["label"].to_numpy(dtype=float))
+    x = np.frombuffer(b"".join(rows["x"])).reshape(len(rows), FIGURES)
+    return AdditiveModel(x, rows["label"].to_numpy(dtype=float))
 
 
 def assess(documents: DataFrame, model: AdditiveModel) -> DataFrame:
