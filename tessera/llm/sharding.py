@@ -14,36 +14,42 @@ has a place of its own.  With fewer documents than shards, some shards stay empt
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import table
+from tessera.llm.tables import table, unused_name, with_neutral_names
 
 BLOCK_ROWS = 50_000
 
 
 def communication_matrix(block_sizes: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """Documents sent from each block (row) to each shard (column), for shard counts at most one apart."""
+    """Documents sent from each block (row) to each shard (column), for shard counts at most one apart.
+
+    Every document first goes to any shard with equal chance, which takes one
+    multinomial draw per block.  Then each overfull shard gives random documents
+    of its own to free places elsewhere.  No step prefers a document, so with the
+    exact counts reached, all ways to fill the shards are equally likely: the
+    multivariate hypergeometric law.  The documents moved are about as many as
+    the square root of all documents times the shards.
+    """
     total = int(block_sizes.sum())
     room = np.full(shards, total // shards, dtype=np.int64)
     room[: total % shards] += 1
     draw = np.random.default_rng(seed)
-    sent = np.zeros((len(block_sizes), shards), dtype=np.int64)
-    for i, size in enumerate(block_sizes):
-        sent[i] = _split(draw, room, int(size))
-        room -= sent[i]
+    sent = draw.multinomial(block_sizes, np.full(shards, 1 / shards))
+    surplus = sent.sum(axis=0) - room
+    moved = [np.zeros(0, dtype=np.int64)]
+    for shard in np.flatnonzero(surplus > 0):
+        ends = sent[:, shard].cumsum()
+        places = draw.choice(int(ends[-1]), int(surplus[shard]), replace=False, shuffle=False)
+        moved.append(np.searchsorted(ends, places, side="right"))
+        sent[:, shard] -= np.bincount(moved[-1], minlength=len(sent))
+    free = np.repeat(np.arange(shards), np.maximum(-surplus, 0))
+    np.add.at(sent, (draw.permutation(np.concatenate(moved)), free), 1)
     return sent
 
 
-def _split(draw: np.random.Generator, room: np.ndarray, size: int) -> np.ndarray:
-    """Draw ``size`` places without replacement from ``room`` and count them per shard."""
-    if size == room.sum():
-        return room.copy()
-    places = draw.choice(int(room.sum()), size, replace=False, shuffle=False)
-    return np.bincount(np.searchsorted(room.cumsum(), places, side="right"), minlength=len(room))
-
-
 def _numbered(documents: DataFrame, copy: str) -> DataFrame:
     """The documents with the column ``copy``, which counts equal rows from 1."""
     counted = documents.groupBy(*documents.columns).agg(F.count(F.lit(1)).alias(copy))
@@ -54,8 +60,17 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 23, copy:
     """The documents with ``shard`` (0 to ``shards - 1``) and ``slot`` (0, 1, ... within the shard).
 
     ``copy`` names a column that already tells equal rows apart; it is left out
-    of the result.
+    of the result.  Other columns are kept, whatever their names: if there is a
+    ``shard`` or ``slot`` among them, the new one gets an underscore in front.
     """
+    kept = [c for c in documents.columns if c != copy]
+    added = [unused_name(name, kept) for name in ("shard", "slot")]
+    placed = with_neutral_names(documents, (), lambda rows: _shuffled(
+        rows, shards, seed, None if copy is None else rows.columns[documents.columns.index(copy)]))
+    return placed.toDF(*kept, *added)
+
+
+def _shuffled(documents: DataFrame, shards: int, seed: int, copy: str | None) -> DataFrame:
     spark = documents.sparkSession
     blocks = max(1, -(-documents.count() // BLOCK_ROWS))
     columns = [c for c in documents.columns if c != copy]
@@ -65,8 +80,8 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 23, copy:
             .withColumn("_block", F.pmod(F.xxhash64(F.lit("block"), "_key"), F.lit(blocks))))
     sizes = rows.groupBy("_block").count().toPandas().sort_values("_block")
     sent = communication_matrix(sizes["count"].to_numpy(dtype=np.int64), shards, seed)
-    cuts = spark.createDataFrame(pd.DataFrame({"_block": sizes["_block"], "_cuts": sent.cumsum(axis=1).tolist()}),
-                                 "_block long, _cuts array<long>")
+    ends = pa.ListArray.from_arrays(np.arange(len(sent) + 1, dtype=np.int32) * shards, sent.cumsum(axis=1).ravel())
+    cuts = spark.createDataFrame(pa.table({"_block": sizes["_block"].to_numpy(dtype=np.int64), "_cuts": ends}))
     place = F.row_number().over(Window.partitionBy("_block").orderBy("_key")) - 1
     dealt = (rows.withColumn("_place", place).join(cuts, "_block")
              .withColumn("shard", F.size(F.filter("_cuts", lambda cut: cut <= F.col("_place"))))
