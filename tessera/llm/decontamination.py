@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored, table
+from tessera.llm.tables import stored, table, with_neutral_names
 
 WINDOW = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -140,6 +140,7 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark text."""
+    """The documents without any benchmark text.  Other columns are kept, whatever their names."""
     found = overlaps(documents, benchmark).select(F.col("key").alias("_found"))
-    return documents.join(found, row_key() == F.col("_found"), "left_anti")
+    return with_neutral_names(documents, ("doc_id", "text"),
+                              lambda rows: rows.join(found, row_key() == F.col("_found"), "left_anti"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.scoring import append, bounded_sample, fold, sigmoid
-from tessera.llm.tables import table
+from tessera.llm.tables import table, with_neutral_names
 
 #: ISO 639-1 codes by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -156,7 +156,14 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def texts_in_known_languages(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Documents with a recognised language; those without any letter, or below ``least_score``, go."""
-    model = train(documents)
-    kept = identify(documents, model).where((F.col("lang_pred") != "und") & (F.col("score") >= least_score))
-    return kept.select(*documents.columns)
+    """Documents with a recognised language; those without any letter, or below ``least_score``, go.
+
+    Other columns are kept, whatever their names.
+    """
+    model = train(documents.select("doc_id", "text", "lang"))
+
+    def known(rows: DataFrame) -> DataFrame:
+        found = identify(rows, model)
+        return found.where((F.col("lang_pred") != "und") & (F.col("score") >= least_score)).select(*rows.columns)
+
+    return with_neutral_names(documents, ("text",), known)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored, table
+from tessera.llm.tables import stored, table, with_neutral_names
 
 BLANKS = r"[\x20\x09-\x0D]+"
 KEY_BITS = 12  # the leading bits of the key name its range
@@ -98,12 +98,17 @@ def mixed_documents(documents: DataFrame, copy: str | None = None, **options) ->
     Documents stay whole: the one in which a source's cut falls is taken once
     more if the mix takes at least half of it, so a source misses its budget by
     less than half a document.  ``copy`` names a column to add, which counts the
-    times a document is taken from 1.
+    times a document is taken from 1; no column of the documents may have that
+    name.  Other columns are kept, whatever their names.
     """
     chosen = mix(documents, **options)
     times = chosen.where("size > 0").select(
         F.col("key").alias("_key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     times = times.where("_times > 0").groupBy("_key").agg(F.max("_times").alias("_times"))
-    keyed = documents.withColumn("_key", F.xxhash64(F.lit(options.get("seed", 17)), "doc_id", "text"))
-    return (keyed.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[keyed[c] for c in documents.columns], *([F.col("_copy").alias(copy)] if copy else [])))
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(F.lit(options.get("seed", 17)), "doc_id", "text"))
+        return (keyed.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+                .select(*rows.columns, *([F.col("_copy").alias(copy)] if copy else [])))
+
+    return with_neutral_names(documents, ("doc_id", "text"), repeated)

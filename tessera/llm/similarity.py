@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import components
 from tessera.llm.membership import among, folded_set
 from tessera.llm.scoring import append
-from tessera.llm.tables import stored, table
+from tessera.llm.tables import stored, table, with_neutral_names
 from tessera.llm.text import mix, shingle_sets, slices
 
 COLUMN_BITS, PART_BITS = 22, 16
@@ -247,7 +247,14 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id.  Texts without words all stay."""
+    """One document of each group of similar ones: that with the smallest id.  Texts without words all stay.
+
+    Other columns are kept, whatever their names.
+    """
+    return with_neutral_names(documents, ("doc_id", "text"), lambda rows: _one_per_group(rows, width, percent))
+
+
+def _one_per_group(documents: DataFrame, width: int, percent: int) -> DataFrame:
     keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = _grouped(keyed, ["doc_id", "_row"], width, percent).where("group is not null")
     kept = groups.groupBy("group").agg(F.min_by("_row", F.struct("doc_id", "_row")).alias("_row")).select("_row")

@@ -85,6 +85,27 @@ def test_copies_are_placed_on_their_own(spark):
         assert 40 < together < 110  # a quarter of the pairs is expected to share a shard
 
 
+def test_counts_of_blocks_follow_the_hypergeometric_law():
+    first = [sharding.communication_matrix(np.array([3, 3]), 2, seed)[0, 0] for seed in range(4000)]
+    assert np.bincount(first) / 4000 == pytest.approx([0.05, 0.45, 0.45, 0.05], abs=0.03)
+
+
+def test_stages_keep_columns_whose_names_they_use(documents):
+    """Columns are made up to clash with names inside the stages."""
+    clashing = ["score", "lang_pred", "_text", "_lettered", "_row", "group", "node", "n_shingles", "key", "_found", "n_hit",
+                "_key", "_copy", "_times", "size", "taken", "shard", "slot", "_block", "_place", "_part", "count", "copy"]
+    wide = documents.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in clashing])
+    items = documents.where("doc_id = 7").select(F.col("doc_id").alias("item_id"), "text")
+    for stage in (language.texts_in_known_languages, similarity.without_near_copies, mixing.mixed_documents,
+                  lambda rows: decontamination.clean_documents(rows, items),
+                  lambda rows: sharding.shuffle_into_shards(rows, 3)):
+        found, plain = stage(wide), stage(documents)
+        assert found.columns[: len(wide.columns)] == wide.columns
+        assert found.where("score <> concat('score', doc_id) or copy <> concat('copy', doc_id)").count() == 0
+        assert found.count() == plain.count()
+    assert found.columns[-2:] == ["_shard", "_slot"]
+
+
 def test_small_blocks_of_a_large_corpus_reach_all_shards():
     sent = sharding.communication_matrix(np.array([1] * 4000 + [4 * 10**9]), 40, seed=1)
     assert (sent.sum(axis=1)[:4000] == 1).all() and np.ptp(sent.sum(axis=0)) <= 1
@@ -212,6 +233,20 @@ def test_classifiers_on_held_out_texts(spark):
         assert np.mean([(scores[i] >= 0.5) == bool(i % 2) for i in range(160, 240)]) > 0.85
 
 
+def test_classifiers_without_labels(spark):
+    documents, labels = _labelled(spark, ["some"], ["words"], n=4)
+    for module, score in ((quality, 0.5), (toxicity, 0.0)):
+        model = module.train(documents, labels.where("label is null"), "label")
+        assert [r.score for r in module.assess(documents, model).collect()] == pytest.approx([score] * 6, abs=1e-9)
+
+
+def test_toxicity_settings_are_those_that_predict_best(spark):
+    """Made-up examples: feature 1 marks the toxic ones; a bound on the weights that nothing passes learns no feature."""
+    examples = [np.array([i % 2, 10 + i], dtype=np.uint32) for i in range(200)]
+    choices = [{"l1": 1e6}, {"l1": 3.0}]
+    assert toxicity.choose_settings(spark, examples, np.arange(200) % 2.0, choices) == choices[1]
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the and of with that this from have", "de": "der und nicht mit auf eine sich werden",
              "fr": "les des une dans pour avec est sur", "es": "los del una para con por las como"}
