@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import decontamination, language, mixing, sharding, similarity
-from tessera.llm.tables import stored, table
+from tessera.llm.tables import stored, table, unused_name
 
 SHARDS = 40
+COPY = "mix_copy"  # counts how often the mix takes a document, so that the shuffle can tell its copies apart
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +32,13 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the weights of the sources ask for, its copies numbered."""
-    return mixing.mixed_documents(docs, copy="copy")
+    return mixing.mixed_documents(docs, copy=unused_name(COPY, docs.columns))
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in uniformly random order over shards of equal counts."""
-    return sharding.shuffle_into_shards(docs, SHARDS, copy="copy")
+    numbered = docs.columns[-1].lstrip("_") == COPY
+    return sharding.shuffle_into_shards(docs, SHARDS, copy=docs.columns[-1] if numbered else None)
 
 
 STAGES = [
