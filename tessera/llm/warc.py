@@ -16,8 +16,9 @@ records.  An empty table gives no archive and an empty index.
 from __future__ import annotations
 
 import hashlib
+import re
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,9 +89,8 @@ def write_archives(pages: DataFrame, path: str, least_payload: int = 0,
     before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     index = records.select(*order, "archive", F.octet_length("record").cast("long").alias("length")).withColumn(
         "offset", F.sum(F.col("length") + len(END)).over(before) - F.col("length") - len(END))
-    files = spark.read.text(path).inputFiles() if total else []
-    names = spark.createDataFrame([(int(f.split("archive=")[1].split("/")[0]), f) for f in files],
-                                  "archive long, file string")
+    names = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file")).withColumn(
+        "archive", F.regexp_extract("file", r"archive=(\d+)/[^/]*$", 1).cast("long"))
     return index.join(names, "archive").select("file", "offset", "length", "url", "digest")
 
 
@@ -108,7 +108,13 @@ def _parse(record: bytes) -> tuple:
     return int(page) if page else None, fields["WARC-Type"], int(refers) if refers else None, size, digest
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def file_system(name: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an archive and its path there; Hadoop's names for S3 addresses are understood."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", name))
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch],
+                 locate: Callable[[str], tuple[fs.FileSystem, str]]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in RECORDS.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
     opened, source = None, None
@@ -122,7 +128,7 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    and rows[to][1] + rows[to][2] - start <= READ_BYTES):
                 end, to = rows[to][1] + rows[to][2], to + 1
             if name != opened:
-                system, where = fs.FileSystem.from_uri(name)
+                system, where = locate(name)
                 opened, source = name, system.open_input_file(where)
             data = source.read_at(end - start, start)
             parsed = [_parse(data[o - start: o - start + n]) for _, o, n in rows[at:to]]
@@ -130,11 +136,17 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = to
 
 
-def read_records(index: DataFrame) -> DataFrame:
-    """Read the records that ``index`` selects (file, offset, length), near ranges of a file in one go."""
+def read_records(index: DataFrame,
+                 locate: Callable[[str], tuple[fs.FileSystem, str]] = file_system) -> DataFrame:
+    """Read the records that ``index`` selects (file, offset, length), near ranges of a file in one go.
+
+    ``locate`` runs on the executors and turns the address of an archive into a
+    PyArrow file system and a path; pass your own for stores that need other
+    credentials or that PyArrow doesn't know by address.
+    """
     ordered = (index.select("file", "offset", "length").repartitionByRange("file", "offset")
                .sortWithinPartitions("file", "offset"))
-    return ordered.mapInArrow(_read_ranges, RECORDS)
+    return ordered.mapInArrow(lambda batches: _read_ranges(batches, locate), RECORDS)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tessera.llm import (decontamination, exact_dedup, language, mixing, quality, repeats, sharding, similarity,
@@ -203,7 +204,7 @@ def test_an_index_holds_the_chosen_surroundings_only(documents, monkeypatch):
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", ""),
              (5, "http://e", "line\r\n\r\nWARC/1.1\r\n\r\n"), (6, "http://f", "x" * 100_000), (2, None, "<p>é</p>")]
-    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w")
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/a folder")
     largest = {}
     for page, _, html in pages:
         largest[html or ""] = max(page, largest.get(html or "", 0))
@@ -213,6 +214,16 @@ def test_archives_round_trip(spark, scratch):
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         expected[page, "response" if keep == page else "revisit", None if keep == page else keep, len(data), digest] += 1
     assert Counter(map(tuple, warc.read_records(index).collect())) == expected
+    elsewhere = index.withColumn("file", F.concat(F.lit("store:"), "file"))
+    found = warc.read_records(elsewhere, lambda name: fs.FileSystem.from_uri(name.removeprefix("store:")))
+    assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_archives_of_no_pages_and_in_s3(spark, scratch):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert warc.read_records(warc.write_archives(none, f"{scratch}/w")).count() == 0
+    system, path = warc.file_system("s3a://bucket/archive=1/part?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/archive=1/part")
 
 
 def _labelled(spark, good, bad, n=240):
