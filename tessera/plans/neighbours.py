@@ -34,18 +34,22 @@ FEW = 64
 SMALL_LEVEL = 4096
 
 
-def first_per_location(train: DataFrame, k: int) -> DataFrame:
-    """The ``k`` training rows with the smallest ``t_id`` at each location ``(tx, ty)``."""
-    order = Window.partitionBy("tx", "ty").orderBy("t_id")
+def first_per_location(train: DataFrame, k: int, by: str | None = None) -> DataFrame:
+    """The ``k`` training rows with the smallest ``t_id`` at each location ``(tx, ty)``, or at each for every value of ``by``."""
+    order = Window.partitionBy(*([by] if by else []), "tx", "ty").orderBy("t_id")
     return train.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
-def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS, by: str | None = None) -> DataFrame:
     """Training rows that may be among the ``k`` nearest of each query, all of those included:
-    ``poi_id``, ``t_id``, ``label``, ``distance``; arguments as in :func:`nearest_labels`."""
+    ``poi_id``, ``t_id``, ``label``, ``distance``; arguments as in :func:`nearest_labels`.
+
+    With ``by``, a column of both tables, only rows with the query's own value of it count.
+    """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
-    train = first_per_location(train, k)
+    own = [by] if by else []
+    train = first_per_location(train, k, by)
     bounds = train.agg(F.min("tx").alias("x0"), F.max("tx").alias("x1"),
                        F.min("ty").alias("y0"), F.max("ty").alias("y1")).first()
     qb = queries.agg(F.min("qx").alias("x0"), F.max("qx").alias("x1"),
@@ -55,41 +59,41 @@ def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> Dat
     x0, y0 = min(bounds["x0"], qb["x0"]), min(bounds["y0"], qb["y0"])
     extent = max(max(bounds["x1"], qb["x1"]) - x0, max(bounds["y1"], qb["y1"]) - y0, 1e-6) * 1.0001
     finest = extent / (1 << (SPLIT_BITS * LEVELS))
-    placed = train.select("t_id", "label", "tx", "ty", F.floor((F.col("tx") - x0) / finest).alias("fx"),
+    placed = train.select(*own, "t_id", "label", "tx", "ty", F.floor((F.col("tx") - x0) / finest).alias("fx"),
                           F.floor((F.col("ty") - y0) / finest).alias("fy"))
 
     def cell(axis: str, level: int) -> Column:
         return F.shiftright(F.col(axis), SPLIT_BITS * (LEVELS - level))
 
-    cells = placed.select(F.inline(F.array(*[
+    cells = placed.select(*own, F.inline(F.array(*[
         F.struct(F.lit(level).alias("level"), cell("fx", level).alias("cx"), cell("fy", level).alias("cy"))
-        for level in range(1, LEVELS + 1)]))).groupBy("level", "cx", "cy").agg(F.count("*").alias("n")).checkpoint()
+        for level in range(1, LEVELS + 1)]))).groupBy(*own, "level", "cx", "cy").agg(F.count("*").alias("n")).checkpoint()
     fullest = dict(cells.groupBy("level").agg(F.max("n")).collect())
     last = next((level for level in range(1, LEVELS) if fullest[level] <= FEW), LEVELS)
 
-    search = queries.select("poi_id", "qx", "qy", F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"))
+    search = queries.select(*own, "poi_id", "qx", "qy", F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"))
     for level in range(1, last + 1):
         size = extent / (1 << (SPLIT_BITS * level))
         parts = cells.where(F.col("level") == level).select(
-            F.shiftright("cx", SPLIT_BITS).alias("px"), F.shiftright("cy", SPLIT_BITS).alias("py"),
+            *own, F.shiftright("cx", SPLIT_BITS).alias("cx"), F.shiftright("cy", SPLIT_BITS).alias("cy"),
             F.col("cx").alias("kx"), F.col("cy").alias("ky"), "n")
-        if 1 << (2 * SPLIT_BITS * level) <= SMALL_LEVEL:
+        if not by and 1 << (2 * SPLIT_BITS * level) <= SMALL_LEVEL:
             parts = F.broadcast(parts)
         low_x, low_y = F.col("kx") * size + x0 - F.col("qx"), F.col("ky") * size + y0 - F.col("qy")
         near = F.hypot(F.greatest(low_x, -low_x - size, F.lit(0.0)), F.greatest(low_y, -low_y - size, F.lit(0.0)))
         far = F.hypot(F.greatest(-low_x, low_x + size), F.greatest(-low_y, low_y + size))
-        found = search.join(parts, (F.col("cx") == F.col("px")) & (F.col("cy") == F.col("py"))).select(
-            "poi_id", "qx", "qy", F.col("kx").alias("cx"), F.col("ky").alias("cy"), "n", near.alias("near"), far.alias("far"))
+        found = search.join(parts, [*own, "cx", "cy"]).select(
+            *own, "poi_id", "qx", "qy", F.col("kx").alias("cx"), F.col("ky").alias("cy"), "n", near.alias("near"), far.alias("far"))
         each = Window.partitionBy("poi_id")
         found = found.withColumn("held", F.sum("n").over(each.orderBy("far")))
         found = found.withColumn("radius", F.min(F.when(F.col("held") >= k, F.col("far"))).over(each))
         # The finest cell's size covers what rounding does to cells and distances.
         search = found.where(F.col("radius").isNull() | (F.col("near") <= F.col("radius") + finest)).select(
-            "poi_id", "qx", "qy", "cx", "cy")
-    stores = placed.select("t_id", "label", "tx", "ty", cell("fx", last).alias("cx"), cell("fy", last).alias("cy"))
+            *own, "poi_id", "qx", "qy", "cx", "cy")
+    stores = placed.select(*own, "t_id", "label", "tx", "ty", cell("fx", last).alias("cx"), cell("fy", last).alias("cy"))
     dist = F.sqrt((F.col("qx") - F.col("tx")) * (F.col("qx") - F.col("tx"))
                   + (F.col("qy") - F.col("ty")) * (F.col("qy") - F.col("ty")))
-    return search.join(stores, ["cx", "cy"]).select("poi_id", "t_id", "label", dist.alias("distance"))
+    return search.join(stores, [*own, "cx", "cy"]).select("poi_id", "t_id", "label", dist.alias("distance"))
 
 
 def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

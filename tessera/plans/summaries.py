@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.operators import prepare
+from tessera.operators import index as idx
+from tessera.operators import match, prepare
 from tessera.plans import sqlparts as sp
 from tessera.plans.common import write_table
 from tessera.sources import tables
+from tessera.storage import fresh_path
 
 # Write tasks per bucket, so one large district does not fall to a single writer.
 LAYOUT_SPREAD = 8
@@ -39,11 +42,17 @@ def district_grid_counts(spark: SparkSession, base: str) -> DataFrame:
                                               F.count(F.when(F.col("corners_valid"), 1)).cast("bigint").alias("n_valid"))
 
 
+def _with_bucket(rows: DataFrame, n: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.col("district_code"), F.lit(n)).cast("int"))
+
+
+def _n_buckets(grid_shapes: DataFrame) -> int:
+    return max(int(grid_shapes.agg(F.count_distinct("district_code").alias("n")).first()["n"]), 1)
+
+
 def district_buckets(grid_shapes: DataFrame) -> DataFrame:
     """The grids with ``bucket = district_code mod n`` (n = distinct districts, >= 1)."""
-    n = grid_shapes.agg(F.count_distinct("district_code").alias("n")).first()["n"]
-    n = max(int(n), 1)
-    return grid_shapes.withColumn("bucket", F.pmod(F.col("district_code"), F.lit(n)).cast("int"))
+    return _with_bucket(grid_shapes, _n_buckets(grid_shapes))
 
 
 def district_layout(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -55,6 +64,43 @@ def district_layout(spark: SparkSession, base: str, output: str | None = None) -
         "grid_code", "district_code", "bucket")
 
 
+def store_by_district(grid_shapes: DataFrame, poi_points: DataFrame, root: str) -> None:
+    """Write whole grid and store records to ``root``, both in one folder per district bucket.
+
+    Each bucket is written by several tasks, so that a crowded district does not fall to one.
+    """
+    n = _n_buckets(grid_shapes)
+    for name, rows, key in (("grids", grid_shapes, "grid_code"), ("stores", poi_points, "poi_id")):
+        placed = _with_bucket(rows, n).repartition("bucket", F.pmod(F.xxhash64(key), F.lit(LAYOUT_SPREAD)))
+        placed.write.mode("errorifexists").partitionBy("bucket").parquet(f"{root.rstrip('/')}/{name}")
+
+
+def match_stored(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored grids with ``n_pois``, the store rows of their district strictly inside them.
+
+    With ``buckets``, only those folders of grids and stores are read.
+    """
+    def part(name: str, schema: T.StructType) -> DataFrame:
+        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        rows = spark.read.schema(stored).parquet(f"{root.rstrip('/')}/{name}")
+        return rows if buckets is None else rows.where(F.col("bucket").isin(buckets))
+
+    grids = part("grids", tables.GRID_SHAPES)
+    stores = prepare.points_from_struct(part("stores", tables.POI_POINTS)).select("district_code", "_lon", "_lat")
+    found = match.pairs(stores, idx.build_index(prepare.polygons_from_typed(grids)), lambda g: (
+        g["district_code"] == F.col("district_code")) & match.entry_contains(g, F.col("_lon"), F.col("_lat")))
+    counts = found.groupBy(F.col("_g.grid_code").alias("grid_code")).agg(F.count("*").alias("n_pois"))
+    return grids.join(counts, "grid_code", "left").withColumn("n_pois", F.coalesce("n_pois", F.lit(0).cast("bigint"))).select(
+        *grids.columns, "n_pois")
+
+
+def district_partitioned_match(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Store grids and stores together by district, then count each grid's stores from the stored parts."""
+    root = output or fresh_path(spark, "district_partitioned_match")
+    store_by_district(tables.grid_shapes(spark, base), tables.poi_points(spark, base), root)
+    return match_stored(spark, root)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 POIS_BY_DISTRICT_SQL = """
@@ -80,3 +126,13 @@ SELECT grid_code, district_code,
        CAST(((district_code % n) + n) % n AS INTEGER) AS bucket
 FROM grid_shapes, (SELECT greatest(count(DISTINCT district_code), 1) AS n FROM grid_shapes)
 """
+
+DISTRICT_PARTITIONED_MATCH_SQL = f"""
+WITH {sp.TYPED_GRIDS_CTE},
+pts AS (SELECT row_number() OVER () AS rid, district_code, location.lon AS px, location.lat AS py FROM poi_points),
+{sp.pairs_cte('pts')},
+c AS (SELECT h.grid_code, count(*) AS n_pois FROM hits h JOIN pts p USING (rid) WHERE p.district_code = h.district_code GROUP BY 1),
+n AS (SELECT greatest(count(DISTINCT district_code), 1) AS n FROM grid_shapes)
+SELECT s.*, CAST(((district_code % n) + n) % n AS INTEGER) AS bucket, coalesce(n_pois, 0) AS n_pois
+FROM grid_shapes s CROSS JOIN n LEFT JOIN c USING (grid_code)
+"""
