@@ -157,11 +157,11 @@ def _measure(cells: DataFrame) -> tuple[int, int, int, int]:
     return tuple(int(v) for v in row)
 
 
-def _coarser(polys: DataFrame, bits: int, broadcast_bytes: int, extra: tuple[str, ...]) -> tuple[GridIndex, ...]:
-    """An index for each coarser cell size that grids too large for ``bits`` need."""
+def _coarser(large: DataFrame, bits: int, broadcast_bytes: int, extra: tuple[str, ...]) -> tuple[GridIndex, ...]:
+    """An index for each coarser cell size that ``large``, the grids too large for ``bits``, need."""
     sizes = [*range(bits - COARSER_BITS, COARSEST_BITS, -COARSER_BITS), COARSEST_BITS]
     fitting = F.coalesce(*[F.when(_touched(_cell_ranges(b)) <= COARSE_ENTRIES, F.lit(b)) for b in sizes])
-    large = with_bbox(polys).where(_touched(_cell_ranges(bits)) > MAX_ENTRIES_PER_GRID).withColumn("_bits", fitting)
+    large = large.withColumn("_bits", fitting)
     out = []
     for size in sorted(row[0] for row in large.select("_bits").distinct().collect()):
         cells = _group(cover_cells(large.where(F.col("_bits") == size), size, extra), extra).persist(StorageLevel.MEMORY_AND_DISK)
@@ -214,7 +214,10 @@ def build_index(polys: DataFrame, bits: int = DEFAULT_BITS, candidates: str = "c
         other.unpersist()
     coarser = ()
     if n_large:
+        # Taken from the kept index: filters on boxes must not be pushed into the parsing of corner texts,
+        # which would repeat it for every use of a corner.
+        large = cells.where(F.col("_cell") < 0).select(F.inline("_grids")).withColumn("corners_valid", F.lit(True))
         cells = cells.where(F.col("_cell") >= 0)
-        coarser = _coarser(polys, bits, broadcast_bytes, extra)
+        coarser = _coarser(large, bits, broadcast_bytes, extra)
     est = n_entries * _ENTRY_BYTES + n_cells * _CELL_BYTES
     return GridIndex(cells, bits, candidates, est <= broadcast_bytes, n_cells, n_entries, widest, coarser)

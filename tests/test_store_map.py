@@ -10,7 +10,7 @@ import compare
 from tessera.operators import prepare, ranged
 from tessera.operators.components import components
 from tessera.plans import brands, history, recovery, rollout, seams, summaries
-from tessera.plans.common import typed_grid_index
+from tessera.plans.common import assign_raw_rows, raw_grid_index, typed_grid_index
 from tessera.sources import tables
 
 
@@ -96,6 +96,18 @@ def test_history_does_not_depend_on_batches(spark, odd, scratch):
     assert histories[0] == histories[1]
 
 
+def test_large_grids_of_a_map_in_text_form(spark, scratch):
+    # A made-up map: the world, a wide strip and a small grid.
+    def row(code, x0, x1, y0, y1):
+        return (code, f"{(x0 + x1) / 2},{(y0 + y1) / 2}", f"{x0},{y0}", f"{x1},{y0}", f"{x1},{y1}", f"{x0},{y1}", 1)
+
+    boxes = {"c": (-180, 180, -90, 90), "b": (0, 40, 10, 11), "a": (1.0, 1.001, 10.5, 10.501)}
+    spark.createDataFrame([row(code, *box) for code, box in boxes.items()], tables.GRID_INFO).write.parquet(f"{scratch}/grid_info.parquet")
+    stores = spark.createDataFrame([(1, "1.0005,10.5005"), (2, "1.5,10.5"), (3, "-70,-70"), (4, "?")], "poi_id long, location string")
+    found = assign_raw_rows(stores, raw_grid_index(spark, scratch)).collect()
+    assert {r.poi_id: r.grid_code for r in found} == {1: "a", 2: "b", 3: "c", 4: ""}
+
+
 def _square(spark, code, x, valid=True):
     corner = [(x, 0.0), (x + 1, 0.0), (x + 1, 1.0), (x, 1.0)]
     text = [f"{a},{b}" for a, b in corner] if valid else ["?"] * 4
