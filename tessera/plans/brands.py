@@ -33,18 +33,23 @@ def open_branded_stores(poi_info: DataFrame) -> DataFrame:
 def nearest_same_brand_store(spark: SparkSession, base: str) -> DataFrame:
     """For each open store, the nearest other open store of its brand and the distance in degrees.
 
-    However far that store is, it is found: the search goes down a tree of
-    counted cells per brand.  The two nearest are looked up, as a store is
-    nearest to itself; ties go to the smaller id.  A brand's only store gives no row.
+    However far that store is, it is found: the search is exact.  It runs once per brand and place, for the
+    store with the smallest id there; the others at the place have that one at distance 0.  The two nearest are looked
+    up, as a store is nearest to itself; ties go to the smaller id.  A brand's only store gives no row.
     """
     ensure_checkpoint_dir(spark)
     stores = open_branded_stores(tables.poi_info(spark, base)).checkpoint()
-    queries = stores.select("poi_id", "brand_id", F.col("_lon").alias("qx"), F.col("_lat").alias("qy"))
+    place = ["brand_id", "_lon", "_lat"]
+    firsts = stores.groupBy(*place).agg(F.min("poi_id").alias("nearest_id"), F.count("*").alias("n"))
+    same_place = stores.join(firsts.where("n > 1"), place).where("poi_id > nearest_id").select(
+        "poi_id", "brand_id", "nearest_id", F.lit(0.0).alias("distance"))
+    queries = firsts.select(F.col("nearest_id").alias("poi_id"), "brand_id", F.col("_lon").alias("qx"), F.col("_lat").alias("qy"))
     others = stores.select(F.col("poi_id").alias("t_id"), "brand_id", F.col("brand_id").alias("label"),
                            F.col("_lon").alias("tx"), F.col("_lat").alias("ty"))
     near = neighbours.candidates(queries, others, k=2, by="brand_id").where("t_id <> poi_id")
     best = near.groupBy("poi_id").agg(F.min(F.struct("distance", "t_id")).alias("best"), F.first("label").alias("brand_id"))
-    return best.select("poi_id", "brand_id", F.col("best.t_id").alias("nearest_id"), F.col("best.distance").alias("distance"))
+    return best.select("poi_id", "brand_id", F.col("best.t_id").alias("nearest_id"),
+                       F.col("best.distance").alias("distance")).unionByName(same_place)
 
 
 def affinity(stores: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:

@@ -1,11 +1,12 @@
 """Nearest-neighbour district filling for current stores that record no district.
 
-Exact k-nearest-neighbour search down a tree of square cells, each with the number
-of training stores in it.  A search starts with the cell that holds them all and
-goes on, level by level, with its 16 parts.  The counts give a radius that is sure
-to hold k stores, and cells beyond it are left out, so a search keeps a few cells
-on every level however remote or crowded its place is.  It ends on the first level
-whose cells hold few stores each; only those are compared one by one.
+Exact k-nearest-neighbour search.  Square cells that hold more than ``CROWD``
+training stores are split into 16 parts, and these again, until none is
+crowded.  Every query is compared with the stores of one cell, its own or, where
+that holds fewer than ``k``, the one nearest to it that has enough.  That gives
+a distance within which ``k`` stores lie for sure.  Only queries for which it
+reaches beyond their cell go on to the other cells within reach, so that a query
+travels once or a few times however remote or crowded its place is.
 
 Many stores can share one spot.  Training stores at the same location are at
 the same distance from any query, and ties go to the smaller id, so only the
@@ -17,21 +18,27 @@ query location and the answer is joined back to the stores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import prepare, versions
 from tessera.plans import sqlparts as sp
+from tessera.plans.common import write_table
 from tessera.sources import tables
 from tessera.storage import ensure_checkpoint_dir
 
 NEIGHBOURS = 5
-# Each cell has 2 ** SPLIT_BITS parts along each axis, down to LEVELS levels; searches end where no cell holds more than FEW stores.
+# A cell with more than CROWD training stores is split into 2 ** SPLIT_BITS parts along each axis, LEVELS times at most.
+CROWD = 2000
 SPLIT_BITS = 2
 LEVELS = 12
-FEW = 64
-# Levels of at most this many cells are sent to every task.
-SMALL_LEVEL = 4096
+AXIS_BITS = SPLIT_BITS * LEVELS
+# Distances held in memory at a time.
+BLOCK = 1 << 20
 
 
 def first_per_location(train: DataFrame, k: int, by: str | None = None) -> DataFrame:
@@ -40,6 +47,76 @@ def first_per_location(train: DataFrame, k: int, by: str | None = None) -> DataF
     return train.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
+def _cell(level: int) -> Column:
+    """The number of the cell of ``level`` that holds the place ``fx, fy``; numbers of different levels differ."""
+    shift = SPLIT_BITS * (LEVELS - level)
+    x, y = F.shiftright("fx", shift), F.shiftright("fy", shift)
+    return F.lit(level << (2 * AXIS_BITS)).bitwiseOR(F.shiftleft(x, AXIS_BITS)).bitwiseOR(y)
+
+
+def _crowded_cells(train: DataFrame) -> list[DataFrame]:
+    """For each level with crowded cells, from the whole area down: their ``own`` and ``cell``."""
+    levels = []
+    inside = train.select("own", "fx", "fy")
+    for level in range(LEVELS):
+        cells = inside.groupBy("own", _cell(level).alias("cell")).agg(F.count("*").alias("n"))
+        crowded = cells.where(F.col("n") > CROWD).select("own", "cell").checkpoint()
+        if crowded.isEmpty():
+            break
+        levels.append(crowded)
+        inside = inside.withColumn("cell", _cell(level)).join(F.broadcast(crowded), ["own", "cell"], "left_semi").drop("cell")
+    return levels
+
+
+def _with_cell(places: DataFrame, crowded: list[DataFrame]) -> DataFrame:
+    """``places`` with the ``cell`` each lies in: the largest one that is not crowded."""
+    placed = places.withColumn("cell", _cell(0))
+    for level, cells in enumerate(crowded):
+        split = F.broadcast(cells.withColumn("split", F.lit(True)))
+        placed = placed.join(split, ["own", "cell"], "left").withColumn(
+            "cell", F.when(F.col("split"), _cell(level + 1)).otherwise(F.col("cell"))).drop("split")
+    return placed
+
+
+def _nearest(k: int, x0: float, y0: float, finest: float, visit: bool) -> Callable:
+    """A function that compares the queries of a cell with its training stores.
+
+    It gives every store that is no farther than the ``k``-th nearest.  The first row of a query also tells
+    where the query is and how far it must still look, if that is beyond the cell; a ``visit`` leaves this out.
+    """
+    def search(key: tuple, queries: pa.Table, train: pa.Table) -> pa.Table:
+        own, cell = (part.as_py() for part in key)
+        train = train.sort_by("t_id")
+        qx, qy, tx, ty = (t[c].to_numpy() for t, c in ((queries, "qx"), (queries, "qy"), (train, "tx"), (train, "ty")))
+        size = finest * (1 << (AXIS_BITS - SPLIT_BITS * (cell >> (2 * AXIS_BITS))))
+        left = x0 + size * ((cell >> AXIS_BITS) & ((1 << AXIS_BITS) - 1))
+        low = y0 + size * (cell & ((1 << AXIS_BITS) - 1))
+        # The finest cell's size covers what rounding does to cells and distances.
+        margin = np.minimum.reduce([qx - left, left + size - qx, qy - low, low + size - qy]) - finest
+        parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        reach = np.full(len(qx), np.inf)
+        step = max(1, BLOCK // max(len(tx), 1))
+        for start in range(0, len(qx) if len(tx) else 0, step):
+            dx, dy = qx[start:start + step, None] - tx, qy[start:start + step, None] - ty
+            distance = np.sqrt(dx * dx + dy * dy)
+            if len(tx) >= k:
+                reach[start:start + step] = np.partition(distance, k - 1, axis=1)[:, k - 1]
+            query, store = np.nonzero(distance <= reach[start:start + step, None])
+            parts.append((query + start, store, distance[query, store]))
+        query, store, distance = (np.concatenate(column) for column in zip(*parts, strict=True))
+        found = [queries["poi_id"].take(query), train["t_id"].take(store), train["label"].take(store), pa.array(distance)]
+        names = ["poi_id", "t_id", "label", "distance"]
+        if visit:
+            return pa.table(found, names)
+        closed = reach[query] < margin[query]
+        closed[1:] |= query[1:] == query[:-1]
+        rest = [pa.array(column, mask=closed) for column in (
+            np.full(len(query), cell), qx[query], qy[query], reach[query])]
+        return pa.table([*found, pa.array([own] * len(query), queries["own"].type), *rest],
+                        [*names, "own", "home", "qx", "qy", "reach"])
+    return search
+
+
 def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS, by: str | None = None) -> DataFrame:
     """Training rows that may be among the ``k`` nearest of each query, all of those included:
     ``poi_id``, ``t_id``, ``label``, ``distance``; arguments as in :func:`nearest_labels`.
@@ -48,8 +125,6 @@ def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS, by: st
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
-    own = [by] if by else []
-    train = first_per_location(train, k, by)
     bounds = train.agg(F.min("tx").alias("x0"), F.max("tx").alias("x1"),
                        F.min("ty").alias("y0"), F.max("ty").alias("y1")).first()
     qb = queries.agg(F.min("qx").alias("x0"), F.max("qx").alias("x1"),
@@ -58,42 +133,44 @@ def candidates(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS, by: st
         return spark.createDataFrame([], "poi_id bigint, t_id bigint, label int, distance double")
     x0, y0 = min(bounds["x0"], qb["x0"]), min(bounds["y0"], qb["y0"])
     extent = max(max(bounds["x1"], qb["x1"]) - x0, max(bounds["y1"], qb["y1"]) - y0, 1e-6) * 1.0001
-    finest = extent / (1 << (SPLIT_BITS * LEVELS))
-    placed = train.select(*own, "t_id", "label", "tx", "ty", F.floor((F.col("tx") - x0) / finest).alias("fx"),
-                          F.floor((F.col("ty") - y0) / finest).alias("fy"))
-
-    def cell(axis: str, level: int) -> Column:
-        return F.shiftright(F.col(axis), SPLIT_BITS * (LEVELS - level))
-
-    cells = placed.select(*own, F.inline(F.array(*[
-        F.struct(F.lit(level).alias("level"), cell("fx", level).alias("cx"), cell("fy", level).alias("cy"))
-        for level in range(1, LEVELS + 1)]))).groupBy(*own, "level", "cx", "cy").agg(F.count("*").alias("n")).checkpoint()
-    fullest = dict(cells.groupBy("level").agg(F.max("n")).collect())
-    last = next((level for level in range(1, LEVELS) if fullest[level] <= FEW), LEVELS)
-
-    search = queries.select(*own, "poi_id", "qx", "qy", F.lit(0).cast("long").alias("cx"), F.lit(0).cast("long").alias("cy"))
-    for level in range(1, last + 1):
-        size = extent / (1 << (SPLIT_BITS * level))
-        parts = cells.where(F.col("level") == level).select(
-            *own, F.shiftright("cx", SPLIT_BITS).alias("cx"), F.shiftright("cy", SPLIT_BITS).alias("cy"),
-            F.col("cx").alias("kx"), F.col("cy").alias("ky"), "n")
-        if not by and 1 << (2 * SPLIT_BITS * level) <= SMALL_LEVEL:
-            parts = F.broadcast(parts)
-        low_x, low_y = F.col("kx") * size + x0 - F.col("qx"), F.col("ky") * size + y0 - F.col("qy")
-        near = F.hypot(F.greatest(low_x, -low_x - size, F.lit(0.0)), F.greatest(low_y, -low_y - size, F.lit(0.0)))
-        far = F.hypot(F.greatest(-low_x, low_x + size), F.greatest(-low_y, low_y + size))
-        found = search.join(parts, [*own, "cx", "cy"]).select(
-            *own, "poi_id", "qx", "qy", F.col("kx").alias("cx"), F.col("ky").alias("cy"), "n", near.alias("near"), far.alias("far"))
-        each = Window.partitionBy("poi_id")
-        found = found.withColumn("held", F.sum("n").over(each.orderBy("far")))
-        found = found.withColumn("radius", F.min(F.when(F.col("held") >= k, F.col("far"))).over(each))
-        # The finest cell's size covers what rounding does to cells and distances.
-        search = found.where(F.col("radius").isNull() | (F.col("near") <= F.col("radius") + finest)).select(
-            *own, "poi_id", "qx", "qy", "cx", "cy")
-    stores = placed.select(*own, "t_id", "label", "tx", "ty", cell("fx", last).alias("cx"), cell("fy", last).alias("cy"))
-    dist = F.sqrt((F.col("qx") - F.col("tx")) * (F.col("qx") - F.col("tx"))
-                  + (F.col("qy") - F.col("ty")) * (F.col("qy") - F.col("ty")))
-    return search.join(stores, [*own, "cx", "cy"]).select("poi_id", "t_id", "label", dist.alias("distance"))
+    finest = extent / (1 << AXIS_BITS)
+
+    def placed(rows: DataFrame, x: str, y: str, *columns: str) -> DataFrame:
+        own = F.col(by) if by else F.lit(0)
+        return rows.select(own.alias("own"), *columns, x, y, F.floor((F.col(x) - x0) / finest).alias("fx"),
+                           F.floor((F.col(y) - y0) / finest).alias("fy")).where("own is not null")
+
+    stores = placed(first_per_location(train, k, by), "tx", "ty", "t_id", "label").checkpoint()
+    crowded = _crowded_cells(stores)
+    stores = _with_cell(stores, crowded).drop("fx", "fy")
+    asked = _with_cell(placed(queries, "qx", "qy", "poi_id"), crowded)
+    boxes = stores.groupBy("own", "cell").agg(
+        F.min("tx").alias("left"), F.max("tx").alias("right"), F.min("ty").alias("low"), F.max("ty").alias("high"),
+        F.count("*").alias("n")).checkpoint()
+
+    def gap(low: str, high: str, place: str) -> Column:
+        return F.greatest(F.col(low) - F.col(place), F.col(place) - F.col(high), F.lit(0.0))
+
+    # Cells with fewer than k stores send their queries to the nearest one that has enough, if there is any.
+    enough = boxes.where(F.col("n") >= k)
+    poor = asked.groupBy("own", "cell").agg(F.avg("qx").alias("qx"), F.avg("qy").alias("qy")).join(
+        F.broadcast(enough), ["own", "cell"], "left_anti")
+    away = F.hypot(gap("left", "right", "qx"), gap("low", "high", "qy"))
+    homes = poor.join(F.broadcast(enough.withColumnRenamed("cell", "home")), "own").groupBy("own", "cell").agg(
+        F.min_by("home", F.struct(away, "home")).alias("home")).checkpoint()
+    asked = asked.join(F.broadcast(homes), ["own", "cell"], "left").select(
+        "own", "poi_id", "qx", "qy", F.coalesce("home", "cell").alias("cell"))
+
+    result = "poi_id long, t_id long, label int, distance double"
+    own_type = dict(stores.dtypes)["own"]
+    by_cell = stores.groupBy("own", "cell")
+    near = write_table(asked.groupBy("own", "cell").cogroup(by_cell).applyInArrow(
+        _nearest(k, x0, y0, finest, visit=False),
+        f"{result}, own {own_type}, home long, qx double, qy double, reach double"), spark, "neighbours")
+    visits = near.where("reach is not null").join(F.broadcast(boxes), "own").where(
+        (F.col("cell") != F.col("home")) & (away <= F.col("reach") + finest)).select("own", "cell", "poi_id", "qx", "qy")
+    more = visits.groupBy("own", "cell").cogroup(by_cell).applyInArrow(_nearest(k, x0, y0, finest, visit=True), result)
+    return near.select("poi_id", "t_id", "label", "distance").unionByName(more)
 
 
 def nearest_labels(queries: DataFrame, train: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

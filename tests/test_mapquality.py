@@ -194,3 +194,22 @@ def test_remote_places_keep_few_candidates(spark):
         for rank, j in enumerate(np.lexsort((np.arange(len(crowd)), distance))[:5], 1):
             assert got[i, rank] == (j % 9, round(distance[j], 9))
     assert neighbours.candidates(queries, train, 5).count() < 60 * len(remote)
+
+
+def test_search_within_groups_compares_few_stores(spark):
+    """Made-up stores, one group crowded and one with three members: exact, and each query meets few candidates."""
+    draw = np.random.default_rng(4)
+    places = np.concatenate([draw.uniform((121, 31), (122, 32), (6000, 2)), draw.uniform((100, 20), (140, 40), (3, 2))])
+    group = np.repeat([1, 2], [6000, 3])
+    rows = [(i, int(g), float(x), float(y)) for i, (g, (x, y)) in enumerate(zip(group, places, strict=True))]
+    train = spark.createDataFrame([(i, g, g, x, y) for i, g, x, y in rows], "t_id long, own_group int, label int, tx double, ty double")
+    queries = spark.createDataFrame(rows, "poi_id long, own_group int, qx double, qy double")
+    found = neighbours.candidates(queries, train, 2, by="own_group").collect()
+    assert len(found) < 4 * len(rows)
+    best = {}
+    for r in found:
+        if r.poi_id != r.t_id:
+            best[r.poi_id] = min(best.get(r.poi_id, (math.inf, -1)), (r.distance, r.t_id))
+    for i in [*range(0, 6000, 7), 6000, 6001, 6002]:
+        distance = np.where((group == group[i]) & (np.arange(len(group)) != i), np.hypot(*(places - places[i]).T), np.inf)
+        assert best[i][1] == distance.argmin()
