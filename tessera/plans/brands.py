@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 
 STORE_COLUMNS = ["brand_id", "location", "status", "off_date"]
 LEAST_SHARED = 3
+# Chances held in memory at a time.
+BLOCK = 1 << 20
 
 
 def open_branded_stores(poi_info: DataFrame) -> DataFrame:
@@ -52,13 +56,38 @@ def nearest_same_brand_store(spark: SparkSession, base: str) -> DataFrame:
                        F.col("best.distance").alias("distance")).unionByName(same_place)
 
 
+def expected_grids(a: Column, b: Column, sizes: list[tuple[int, int]]) -> Column:
+    """How many grids would hold both of two brands with the shares ``a`` and ``b`` of all stores, if density alone decided.
+
+    ``sizes`` says how many grids there are for each number of stores.
+    """
+    stores, grids = np.array(sizes, dtype=float).reshape(-1, 2).T
+
+    def chances(shares: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """A row of chances for each different share, and the row of every pair."""
+        different, row = np.unique(shares.to_numpy(), return_inverse=True)
+        return 1 - (1 - different[:, None]) ** stores, row
+
+    @F.pandas_udf("double")
+    def expected(a: pd.Series, b: pd.Series) -> pd.Series:
+        step = max(1, BLOCK // max(len(stores), 1))
+        parts = [np.empty(0)]
+        for start in range(0, len(a), step):
+            (first, i), (second, j) = chances(a[start:start + step]), chances(b[start:start + step])
+            parts.append(np.einsum("ps,ps->p", (first * grids)[i], second[j]))
+        return pd.Series(np.concatenate(parts))
+
+    return expected(a, b)
+
+
 def affinity(stores: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     """Brands that share at least ``least_shared`` grids, with how many density alone would let them share.
 
     ``stores`` has one row per store with ``brand_id`` and ``grid_code``.  A grid
     with k of all M stores holds a brand of m stores with the chance
     1 - (1 - m / M) ** k.  That depends on k only, so grids of equal size are
-    summed up once; their sizes are at most about the square root of 2 M.
+    summed up once; their sizes are at most about the square root of 2 M.  The
+    chances are worked out once per brand in a batch of pairs, not for each pair.
     """
     present = stores.groupBy("grid_code", "brand_id").agg(F.count("*").alias("n")).checkpoint()
     sizes = present.groupBy("grid_code").agg(F.sum("n").alias("k")).groupBy("k").agg(F.count("*").alias("grids"))
@@ -69,13 +98,8 @@ def affinity(stores: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     shared = (sides[0].join(sides[1], "grid_code").where("brand_a < brand_b").groupBy("brand_a", "brand_b")
               .agg(F.count("*").alias("n_grids")).where(F.col("n_grids") >= least_shared))
     known = shared.join(shares.toDF("brand_a", "a"), "brand_a").join(shares.toDF("brand_b", "b"), "brand_b")
-    all_sizes = sizes.agg(F.sort_array(F.collect_list(F.struct("k", "grids"))).alias("sizes")).scalar()
-
-    def chance(share: str, k):
-        return 1 - F.pow(1 - F.col(share), k)
-
-    expected = F.aggregate("sizes", F.lit(0.0), lambda seen, s: seen + s["grids"] * chance("a", s["k"]) * chance("b", s["k"]))
-    return known.withColumn("sizes", all_sizes).withColumn("expected", expected).select(
+    all_sizes = sorted((row.k, row.grids) for row in sizes.collect())
+    return known.withColumn("expected", expected_grids(F.col("a"), F.col("b"), all_sizes)).select(
         "brand_a", "brand_b", "n_grids", "expected", (F.col("n_grids") / F.col("expected")).alias("lift"))
 
 

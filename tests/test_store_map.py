@@ -148,3 +148,11 @@ def test_brands_of_stores_not_learned_from(spark, odd):
     known = tables.poi_info(spark, odd).where("poi_id % 10 <> 0 and brand_id is not null").select("brand_id").distinct()
     tested = brands.missing_brands(spark, odd).where("poi_id % 10 = 0").join(known, "brand_id")
     assert tested.agg(F.avg((F.col("brand_id") == F.col("predicted")).cast("int"))).first()[0] >= 0.7
+
+
+def test_expected_grids_for_many_pairs_and_sizes(spark):
+    sizes = [(k, 1 + k % 5) for k in range(1, 60)]
+    pairs = [(i / 400, j / 900) for i in range(1, 20) for j in range(1, 20)]
+    found = spark.createDataFrame(pairs, "a double, b double").select("a", "b", brands.expected_grids(F.col("a"), F.col("b"), sizes).alias("e"))
+    for a, b, e in found.collect():
+        assert e == pytest.approx(sum(n * (1 - (1 - a) ** k) * (1 - (1 - b) ** k) for k, n in sizes), rel=1e-12)
