@@ -32,6 +32,11 @@ def part_of(key: str, width: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width)).cast("long")
 
 
+def by_range(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """``rows`` with the range of each as ``part``, all rows of a range together."""
+    return rows.withColumn("part", part_of(key, width)).repartition("part")
+
+
 def layout(spark: SparkSession, root: str) -> dict[int, tuple[str, int]]:
     """Per range its current files and its width; one entry for each range in use."""
     rows = snapshots.read(spark, commits(root), LAYOUT)
@@ -54,6 +59,7 @@ def change(source: DataFrame, root: str, key: str, width: int, schema: T.StructT
            update: Callable[[DataFrame], DataFrame]) -> int | None:
     """Replace the ranges that hold keys of ``source`` by what ``update`` makes of their present rows.
 
+    When that comes from :func:`by_range` and still has ``part``, it is written as it lies, without another shuffle.
     Returns the version committed, or the present one when ``source`` is empty.
     """
     spark = source.sparkSession
@@ -65,7 +71,10 @@ def change(source: DataFrame, root: str, key: str, width: int, schema: T.StructT
         return snapshots.latest(spark, commits(root))
     present = _read(spark, root, schema, {part: files for part, files in before.items() if part in touched})
     files = uuid.uuid4().hex
-    (update(present).select(*schema.names, part_of(key, width).alias("part")).repartition("part")
+    changed = update(present)
+    if "part" not in changed.columns:
+        changed = by_range(changed, key, width)
+    (changed.select(*schema.names, "part")
      .write.partitionBy("part").parquet(f"{root.rstrip('/')}/rows/{files}"))
     after = before | {part: (files, width) for part in touched}
     return snapshots.write(spark.createDataFrame([(part, *entry) for part, entry in after.items()], LAYOUT), commits(root))

@@ -24,16 +24,18 @@ VERSIONS = T.StructType([T.StructField("poi_id", T.LongType()), T.StructField("u
                          T.StructField("brand_id", T.IntegerType())])
 
 
-def _one_per_time(rows: DataFrame) -> DataFrame:
+def _one_per_time(rows: DataFrame, *within: str) -> DataFrame:
     """One whole row per store and time: the greatest, so that neither order nor repeats matter."""
-    kept = rows.groupBy("poi_id", "update_time").agg(F.max(F.struct(*STATE)).alias("kept"))
-    return kept.select("poi_id", "update_time", "kept.*")
+    kept = rows.groupBy(*within, "poi_id", "update_time").agg(F.max(F.struct(*STATE)).alias("kept"))
+    return kept.select(*within, "poi_id", "update_time", "kept.*")
 
 
 def merge_versions(batch: DataFrame, root: str, index: idx.GridIndex, width: int = RANGE_WIDTH) -> int | None:
     """Merge raw store rows into the version table at ``root``; returns the version committed."""
     rows = assign_raw_rows(batch.select("poi_id", "update_time", "location", "status", "brand_id"), index).select(*VERSIONS.names)
-    return ranged.change(batch, root, "poi_id", width, VERSIONS, lambda present: _one_per_time(present.unionByName(rows)))
+    rows = _one_per_time(rows)  # copies must not gather in the task of their range
+    return ranged.change(batch, root, "poi_id", width, VERSIONS, lambda present: _one_per_time(
+        ranged.by_range(present.unionByName(rows), "poi_id", width), "part"))
 
 
 def _differs(prefix: str) -> Column:

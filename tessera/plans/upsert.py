@@ -41,7 +41,8 @@ def merge_batch(batch: DataFrame, target_root: str, index: idx.GridIndex | None
     newest = versions.current_versions(batch.select(*tables.POI_COLUMNS))
     rows = assign_raw_rows(newest, index) if index is not None else newest
     return ranged.change(batch, target_root, "poi_id", width, target_schema(index is not None),
-                         lambda present: versions.current_versions(present.unionByName(rows)))
+                         lambda present: versions.current_versions(
+                             ranged.by_range(present.unionByName(rows), "poi_id", width), within="part"))
 
 
 def read_target(spark: SparkSession, target_root: str, with_grid: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from tessera.operators import prepare, ranged
+from tessera.operators import prepare, ranged, versions
 from tessera.operators.components import components
 from tessera.plans import brands, history, recovery, rollout, seams, summaries
 from tessera.plans.common import assign_raw_rows, raw_grid_index, typed_grid_index
@@ -156,3 +156,10 @@ def test_expected_grids_for_many_pairs_and_sizes(spark):
     found = spark.createDataFrame(pairs, "a double, b double").select("a", "b", brands.expected_grids(F.col("a"), F.col("b"), sizes).alias("e"))
     for a, b, e in found.collect():
         assert e == pytest.approx(sum(n * (1 - (1 - a) ** k) * (1 - (1 - b) ** k) for k, n in sizes), rel=1e-12)
+
+
+def test_newest_versions_of_ranges_need_one_shuffle(spark, odd):
+    poi = tables.poi_info(spark, odd)
+    newest = versions.current_versions(ranged.by_range(poi, "poi_id", 1000), within="part")
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert compare.spark_rows(newest.select(*poi.columns)) == compare.spark_rows(versions.current_versions(poi))
