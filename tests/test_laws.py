@@ -171,6 +171,23 @@ def test_report_csv_is_one_headerless_file(spark, small, scratch):
         write_csv_report(rows, path)
 
 
+def test_report_of_many_parts_is_what_spark_writes(spark, scratch):
+    # Made-up texts with all that CSV quotes, in several parts, some of them empty.
+    texts = ["a,b", 'say "x"', "two\nlines", " padded ", "", None, "网格", "back\\slash"]
+    rows = spark.createDataFrame([(t, str(i)) for i, t in enumerate(texts * 40)], "t string, n string").repartition(7).where("n > '2'")
+    options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**options).csv(f"{scratch}/parts")
+    assert write_csv_report(rows, f"{scratch}/one")
+
+    def lines(folder):
+        names = [f for f in os.listdir(folder) if f.startswith("part-")]
+        return len(names), sorted(b"".join(open(os.path.join(folder, f), "rb").read() for f in names).split(b"\n"))
+
+    assert lines(f"{scratch}/one") == (1, lines(f"{scratch}/parts")[1])
+    read = spark.read.schema(rows.schema).options(multiLine=True, **options).csv(f"{scratch}/one")
+    assert read.count() == rows.count()
+
+
 def test_empty_report_writes_nothing(spark, small, scratch):
     rows = reports.match_report_rows(spark, small).limit(0)
     path = os.path.join(scratch, "empty.csv")
