@@ -188,6 +188,16 @@ def test_report_of_many_parts_is_what_spark_writes(spark, scratch):
     assert read.count() == rows.count()
 
 
+def test_report_by_centre_cells_is_not_gathered_in_one_task(spark, small, scratch, monkeypatch):
+    path = os.path.join(scratch, "report.csv")
+    frame, dealt = type(spark.range(1)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *to: dealt.append(to) or repartition(df, *to))
+    rows = reports.geohash_match_report_center(spark, small, path)
+    assert (1,) not in dealt
+    assert spark.read.schema(rows.schema).csv(path).count() == rows.count() > 0
+
+
 def test_empty_report_writes_nothing(spark, small, scratch):
     rows = reports.match_report_rows(spark, small).limit(0)
     path = os.path.join(scratch, "empty.csv")
